@@ -309,3 +309,132 @@ def report_table_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def report_bronze_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
     return R.report_bronze_counts(read_all_landed(spark, landed_dir))
+
+
+# ------------------------------------------------------- quality and history
+
+
+def silver_expectations(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.plans.quality import silver_expectations as expectations
+
+    s = Silver(spark, landed_dir)
+    return expectations({spec.silver: s.table(spec) for spec in E.ALL})
+
+
+# ----------------------------------------------------------- column operators
+
+# Clock used by the lineage jobs when none is given: a fixed load time, so
+# reruns stamp identical values.
+LINEAGE_CLOCK = datetime(2027, 1, 10, 3, 4, 5, 678000, tzinfo=timezone.utc)
+
+
+def lift_struct_fields(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.operators.columns import lift_struct_fields as lift
+
+    return lift(read_landed(spark, landed_dir, E.VOTES.name), E.VOTES.lift)
+
+
+def flatten_structs(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.operators.columns import flatten_structs as flatten
+
+    return flatten(read_landed(spark, landed_dir, E.VOTES.name))
+
+
+def drop_by_prefix(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.operators.columns import drop_by_prefix as drop, flatten_structs as flatten
+
+    return drop(flatten(read_landed(spark, landed_dir, E.VOTES.name)), "_audit")
+
+
+def rename_columns(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.operators.columns import rename_columns as rename
+
+    mapping = dict(E.MEMBERS.renames)
+    mapping["fotoPerfil"] = "foto_perfil"
+    return rename(read_landed(spark, landed_dir, E.MEMBERS.name), mapping)
+
+
+def coerce_temporal(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Landed events with their start and end text parsed as UTC timestamps.
+
+    Only the event's scalar fields and lineage are kept; the nested body
+    list is left to the silver conformer.
+    """
+    from plenary.functions.temporal import parse_iso_timestamp
+
+    events = read_landed(spark, landed_dir, E.EVENTS.name)
+    return events.select(
+        "id",
+        parse_iso_timestamp("dataHoraInicio").alias("dataHoraInicio"),
+        parse_iso_timestamp("dataHoraFim").alias("dataHoraFim"),
+        "descricaoTipo",
+        "situacao",
+        "_audit",
+    )
+
+
+def dedup_keep_last(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.operators.dedup import dedup_keep_last as dedup
+
+    return dedup(read_landed(spark, landed_dir, E.CAUCUS_MEMBERS.name), ["_parent_id", "id"])
+
+
+def select_existing(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.operators.columns import select_existing as select
+
+    return select(read_landed(spark, landed_dir, E.MEMBERS.name), ["id", "nome", "fotoPerfil", "siglaUf", "email"])
+
+
+def ensure_columns(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.operators.columns import ensure_columns as ensure
+
+    return ensure(
+        read_landed(spark, landed_dir, E.BODIES.name),
+        [("dataInicio", "string"), ("dataFim", "string"), ("dataInstalacao", "date")],
+    )
+
+
+def batch_lineage(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.operators.lineage import batch_lineage as stamp
+
+    return stamp(read_landed(spark, landed_dir, E.MEMBERS.name), E.MEMBERS.name, LINEAGE_CLOCK)
+
+
+# ------------------------------------------------------------- fetched pages
+
+PAGES = "landed_pages"
+
+
+def envelope_records(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.sources.pages import envelope_records as records
+
+    return records(read_landed(spark, landed_dir, PAGES))
+
+
+def page_continuation(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.sources.pages import page_continuation as continuation
+
+    return continuation(read_landed(spark, landed_dir, PAGES))
+
+
+def record_lineage(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.sources import pages as P
+
+    pages = read_landed(spark, landed_dir, PAGES)
+    return P.record_lineage(P.envelope_records(pages), pages, LINEAGE_CLOCK)
+
+
+def fanout_parent_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.sources.fanout import fanout_parent_keys as parent_keys
+
+    return parent_keys(read_all_landed(spark, landed_dir))
+
+
+# Run year of the default request plan.
+RUN_YEAR = 2026
+
+
+def fanout_requests(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.sources.fanout import fanout_parent_keys as parent_keys, fanout_requests as requests
+
+    return requests(parent_keys(read_all_landed(spark, landed_dir)), RUN_YEAR)
