@@ -438,3 +438,116 @@ def fanout_requests(spark: SparkSession, landed_dir: str) -> DataFrame:
     from plenary.sources.fanout import fanout_parent_keys as parent_keys, fanout_requests as requests
 
     return requests(parent_keys(read_all_landed(spark, landed_dir)), RUN_YEAR)
+
+
+# ------------------------------------------------------------ writing jobs
+# Each writes under a new folder of the shared work area of the session.
+
+
+def land_pages_to_bronze(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.session import run_folder
+    from plenary.sources.pages import land_pages
+
+    return land_pages(spark, read_landed(spark, landed_dir, PAGES), run_folder(spark, "bronze"), LINEAGE_CLOCK)
+
+
+def jsonl_sink(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.session import run_folder
+    from plenary.sources.sinks import jsonl_sink as sink
+
+    target = f"{run_folder(spark, 'jsonl')}/{E.VOTES.name}"
+    return sink(spark, read_landed(spark, landed_dir, E.VOTES.name), E.VOTES.name, target)
+
+
+def parquet_sink(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.session import run_folder
+    from plenary.sources.sinks import parquet_sink as sink
+
+    s = Silver(spark, landed_dir)
+    return sink(spark, {spec.silver: s.table(spec) for spec in E.ALL}, run_folder(spark, "silver"))
+
+
+def table_overwrite(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Write members as ``silver.expenses``, then replace it (rows and schema) with expenses."""
+    from plenary.session import run_folder
+    from plenary.sources.sinks import table_overwrite as overwrite
+
+    s = Silver(spark, landed_dir)
+    path = f"{run_folder(spark, 'tables')}/silver/expenses"
+    first = overwrite(spark, s.members, "silver", "expenses", path=path)
+    second = overwrite(spark, s.expenses, "silver", "expenses", path=path)
+    return spark.createDataFrame(
+        [(1, "silver.expenses", first), (2, "silver.expenses", second)],
+        "ordem int, tabela string, linhas bigint",
+    )
+
+
+def table_scan(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Parties written as ``silver.parties``, read back by name and by path."""
+    from pyspark.sql import functions as F
+
+    from plenary.session import run_folder
+    from plenary.sources.sinks import table_overwrite as overwrite, table_scan as scan
+
+    path = f"{run_folder(spark, 'tables')}/silver/parties"
+    overwrite(spark, Silver(spark, landed_dir).parties, "silver", "parties", path=path)
+    by_name = scan(spark, "silver", "parties").select(F.lit("name").alias("via"), "*")
+    by_path = scan(spark, path=path).select(F.lit("path").alias("via"), "*")
+    return by_name.unionByName(by_path)
+
+
+def build_silver(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.plans.refresh import build_silver as build
+    from plenary.session import run_folder
+
+    return build(spark, lambda name: read_landed(spark, landed_dir, name), run_folder(spark, "silver"))
+
+
+def build_gold(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.plans.refresh import build_gold as build, build_silver as conform_all, read_silver
+    from plenary.session import run_folder
+
+    root = run_folder(spark, "layers")
+    conform_all(spark, lambda name: read_landed(spark, landed_dir, name), f"{root}/silver").collect()
+    return build(spark, read_silver(spark, f"{root}/silver"), f"{root}/gold", UPCOMING_AS_OF)
+
+
+def run_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from plenary.plans.refresh import run_refresh as refresh
+    from plenary.session import run_folder
+
+    return refresh(
+        spark, lambda name: read_landed(spark, landed_dir, name), run_folder(spark, "refresh"),
+        as_of=UPCOMING_AS_OF,
+    )
+
+
+# Cut between the already-merged expense rows and the new batch.
+UPSERT_CUT = datetime(2027, 1, 1, tzinfo=timezone.utc)
+
+
+def upsert_silver_snapshot(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Silver expenses of rows landed before the cut, then the later batch merged in."""
+    from pyspark.sql import functions as F
+
+    from plenary.functions.temporal import parse_instant
+    from plenary.plans import snapshot
+    from plenary.session import run_folder
+
+    landed = read_landed(spark, landed_dir, E.EXPENSES.name)
+    t = parse_instant(F.col("_audit.ingest_ts"))
+    cut = F.lit(UPSERT_CUT).cast("timestamp")
+    root = run_folder(spark, "expenses")
+    snapshot.write_version(spark, root, S.conform(landed.filter(t < cut), E.EXPENSES))
+    return snapshot.upsert(spark, root, S.conform(landed.filter(t >= cut), E.EXPENSES), E.EXPENSES.key)
+
+
+def stream_expense_landing(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Run the expense stream over the landed files until caught up; return the snapshot."""
+    from plenary.session import run_folder
+    from plenary.streaming.expenses import current_expenses, start_expense_stream
+
+    root = run_folder(spark, "stream")
+    query = start_expense_stream(spark, landed_dir, f"{root}/expenses", f"{root}/checkpoint")
+    query.awaitTermination()
+    return current_expenses(spark, f"{root}/expenses")

@@ -1,0 +1,112 @@
+"""Versioned Parquet snapshots of a silver table, merged with new batches.
+
+Parquet has no in-place update, so a merge writes the next version of the
+table next to the current one; a version becomes current only when its write
+committed (Spark's ``_SUCCESS`` marker). A merge that fails midway leaves the
+current version untouched.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+VERSION_PREFIX = "v"
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, path = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(VERSION_PREFIX) and name[1:].isdigit():
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[1:]))
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root}/{VERSION_PREFIX}{version:06d}"
+
+
+def read_current(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
+    """The latest committed version (optionally the latest below ``below``)."""
+    versions = [v for v in committed_versions(spark, root) if below is None or v < below]
+    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
+
+
+def write_version(spark: SparkSession, root: str, df: DataFrame, version: int | None = None) -> int:
+    """Write ``df`` as a new committed version (or the given one) and return its number."""
+    versions = committed_versions(spark, root)
+    v = version if version is not None else (versions[-1] + 1 if versions else 1)
+    df.write.mode("overwrite").parquet(version_path(root, v))
+    return v
+
+
+def _differs(cols: Sequence[str]) -> Column:
+    changed = F.lit(False)
+    for c in cols:
+        changed = changed | ~F.col(f"o.`{c}`").eqNullSafe(F.col(f"b.`{c}`"))
+    return changed
+
+
+def merge_batch(current: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The merged table (batch rows win on their keys) and the per-row action.
+
+    Keys match with nulls equal. The action is 'inserted' for batch keys new
+    to the table, 'updated' when a non-key value changed, 'unchanged'
+    otherwise, and null for table rows the batch does not touch.
+    """
+    cols = current.columns
+    rest = [c for c in cols if c not in key]
+    o = current.withColumn("__o", F.lit(True)).alias("o")
+    b = batch.select(*cols).withColumn("__b", F.lit(True)).alias("b")
+    cond = None
+    for k in key:
+        eq = F.col(f"o.`{k}`").eqNullSafe(F.col(f"b.`{k}`"))
+        cond = eq if cond is None else cond & eq
+    joined = o.join(b, on=cond, how="full_outer")
+    in_b = F.col("b.__b").isNotNull()
+    merged = [F.when(in_b, F.col(f"b.`{c}`")).otherwise(F.col(f"o.`{c}`")).alias(c) for c in cols]
+    action = (
+        F.when(in_b & F.col("o.__o").isNull(), F.lit("inserted"))
+        .when(in_b & _differs(rest), F.lit("updated"))
+        .when(in_b, F.lit("unchanged"))
+    )
+    return joined.select(*merged, action.alias("__acao")), action
+
+
+def upsert(spark: SparkSession, root: str, batch: DataFrame, key: Sequence[str],
+           version: int | None = None) -> DataFrame:
+    """Merge ``batch`` into the current version under ``root``; report ``acao, linhas``.
+
+    With ``version`` the result is written as that version, merged onto the
+    latest version below it, so replaying the same batch is idempotent.
+    """
+    current = read_current(spark, root, below=version)
+    if current is None:
+        current = spark.createDataFrame([], batch.schema)
+    merged, _ = merge_batch(current, batch, key)
+    obs = Observation()
+    counted = merged.observe(
+        obs,
+        F.count_if(F.col("__acao") == "inserted").alias("inserted"),
+        F.count_if(F.col("__acao") == "updated").alias("updated"),
+        F.count_if(F.col("__acao") == "unchanged").alias("unchanged"),
+    ).drop("__acao")
+    write_version(spark, root, counted, version)
+    got = obs.get
+    return spark.createDataFrame(
+        [(a, int(got.get(a, 0))) for a in ("inserted", "updated", "unchanged")],
+        "acao string, linhas bigint",
+    )
