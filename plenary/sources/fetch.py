@@ -1,0 +1,138 @@
+"""Fetch paginated API responses for a table of requests.
+
+Requests are spread over tasks (``repartition``); each task walks its
+requests' page chains with a transport callable, following ``rel=next``
+links from the body (or the ``Link`` header when the body has none) up to a
+page cap, and retrying transient failures (429, 5xx, network errors) with
+exponential backoff. A request that fails keeps the pages fetched before
+the failure and does not stop the others. The partition count bounds the
+concurrency against a rate-limited source.
+
+Fetching has side effects (a retried task repeats its requests), so fetched
+pages should be written once, as the landed page table, before anything
+reads them.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import time
+import urllib.error
+import urllib.request
+from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
+from urllib.parse import parse_qs, urlparse
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+FETCHED_DDL = (
+    "request_id bigint, endpoint string, request_url string, page int, http_status int, "
+    "link_header string, body string, fetched_at string, attempts int"
+)
+
+# Statuses worth another attempt.
+TRANSIENT = frozenset({429, 500, 502, 503, 504})
+
+LINK_NEXT = re.compile(r'<([^>]*)>\s*;\s*rel="?next"?')
+
+Response = tuple[int, "str | None", "str | None"]  # status, Link header, body
+Transport = Callable[[str], Response]
+
+
+class HttpTransport:
+    """GET over HTTP(S) with a timeout; returns (status, Link header, body text)."""
+
+    def __init__(self, timeout: float = 30.0, headers: dict[str, str] | None = None):
+        self.timeout = timeout
+        self.headers = {"Accept": "application/json", **(headers or {})}
+
+    def __call__(self, url: str) -> Response:
+        req = urllib.request.Request(url, headers=self.headers)
+        try:
+            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+                return resp.status, resp.headers.get("Link"), resp.read().decode("utf-8")
+        except urllib.error.HTTPError as err:
+            return err.code, err.headers.get("Link") if err.headers else None, None
+
+
+def next_url(body: str | None, link_header: str | None) -> str | None:
+    """The next page announced by the body's links, or by the Link header when the body has none."""
+    parsed = None
+    if body:
+        try:
+            parsed = json.loads(body)
+        except ValueError:
+            parsed = None
+    if isinstance(parsed, dict) and "links" in parsed:
+        for link in parsed.get("links") or []:
+            if isinstance(link, dict) and link.get("rel") == "next":
+                return link.get("href")
+        return None
+    m = LINK_NEXT.search(link_header or "")
+    return m.group(1) if m else None
+
+
+def _page_number(url: str | None) -> int | None:
+    if not url:
+        return None
+    values = parse_qs(urlparse(url).query).get("pagina")
+    try:
+        return int(values[0]) if values else None
+    except ValueError:
+        return None
+
+
+def fetch_with_retry(transport: Transport, url: str, retries: int, backoff: float,
+                     sleep: Callable[[float], None]) -> tuple[Response | None, int]:
+    """One page with up to ``retries`` attempts; waits ``backoff ** attempt`` between them."""
+    last: Response | None = None
+    for attempt in range(retries):
+        try:
+            last = transport(url)
+        except OSError:
+            last = None
+        if last is not None and last[0] not in TRANSIENT:
+            return last, attempt + 1
+        if attempt + 1 < retries:
+            sleep(backoff ** attempt)
+    return last, retries
+
+
+def fetch_chain(transport: Transport, request_id: int, endpoint: str, url: str, max_pages: int,
+                retries: int, backoff: float, sleep: Callable[[float], None]) -> list[tuple]:
+    """Fetched pages of one request, following next links up to ``max_pages``."""
+    rows = []
+    page, current = 1, url
+    while current and page <= max_pages:
+        resp, attempts = fetch_with_retry(transport, current, retries, backoff, sleep)
+        status, header, body = resp if resp is not None else (None, None, None)
+        stamp = datetime.now(timezone.utc).isoformat(timespec="microseconds")
+        rows.append((request_id, endpoint, current, page, status, header, body, stamp, attempts))
+        if status != 200:
+            break
+        nxt = next_url(body, header)
+        n = _page_number(nxt)
+        if nxt is None or (n is not None and n <= (_page_number(current) or page)):
+            break
+        current, page = nxt, page + 1
+    return rows
+
+
+def paged_fetch(requests: DataFrame, transport: Transport, max_pages: int = 2, retries: int = 3,
+                backoff: float = 1.5, partitions: int | None = None,
+                sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Fetched pages for ``requests`` (``request_id, endpoint, url``), one row per page."""
+    columns = [c.split()[0] for c in FETCHED_DDL.split(", ")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows: list[tuple] = []
+            for r in batch.itertuples(index=False):
+                rows.extend(fetch_chain(transport, int(r.request_id), r.endpoint, r.url,
+                                        max_pages, retries, backoff, sleep))
+            yield pd.DataFrame(rows, columns=columns)
+
+    spread = requests.repartition(partitions) if partitions else requests
+    return spread.select("request_id", "endpoint", "url").mapInPandas(run, FETCHED_DDL)

@@ -1,0 +1,60 @@
+"""Paged fetching with an in-process transport (no network)."""
+
+import json
+
+from plenary.sources.fetch import fetch_with_retry, next_url, paged_fetch
+
+U = "https://api.example/v2/deputados?itens=2&pagina="
+
+
+class FakeTransport:
+    """Responses made up for the test, keyed by URL; each entry is a list consumed in order."""
+
+    def __init__(self, script):
+        self.script = {k: list(v) for k, v in script.items()}
+
+    def __call__(self, url):
+        queue = self.script.get(url)
+        if not queue:
+            return 404, None, None
+        item = queue.pop(0) if len(queue) > 1 else queue[0]
+        if item == "neterr":
+            raise ConnectionError("made-up network failure")
+        return item
+
+
+def body(ids, nxt=None):
+    links = [{"rel": "next", "href": nxt}] if nxt else []
+    return json.dumps({"dados": [{"id": i} for i in ids], "links": links})
+
+
+def test_retry_then_success():
+    t = FakeTransport({"u": [(503, None, None), "neterr", (200, None, "{}")]})
+    waits = []
+    resp, attempts = fetch_with_retry(t, "u", 3, 1.5, waits.append)
+    assert resp[0] == 200 and attempts == 3 and waits == [1.0, 1.5]
+
+
+def test_next_url_prefers_body_links_then_header():
+    assert next_url(body([1], U + "2"), None) == U + "2"
+    assert next_url(body([1]), f'<{U}9>; rel="next"') is None
+    assert next_url(json.dumps({"dados": []}), f'<{U}1>; rel="self", <{U}2>; rel="next"') == U + "2"
+    assert next_url("{truncated", None) is None
+
+
+def test_paged_fetch_follows_caps_and_keeps_pages_before_failure(spark):
+    t = FakeTransport({
+        U + "1": [(200, None, body([1, 2], U + "2"))],
+        U + "2": [(200, None, body([3], U + "3"))],
+        U + "3": [(200, None, body([4], U + "4"))],
+        "https://api.example/v2/frentes/1/membros?pagina=1": [(200, None, body([5], "https://api.example/v2/frentes/1/membros?pagina=2"))],
+        "https://api.example/v2/frentes/1/membros?pagina=2": [(500, None, None)],
+        "https://api.example/v2/frentes/2/membros?pagina=1": [(200, f'<https://api.example/v2/frentes/2/membros?pagina=1>; rel="next"', json.dumps({"dados": []}))],
+    })
+    reqs = spark.createDataFrame(
+        [(1, "deputados", U + "1"), (2, "frente_membros", "https://api.example/v2/frentes/1/membros?pagina=1"),
+         (3, "frente_membros", "https://api.example/v2/frentes/2/membros?pagina=1")],
+        "request_id bigint, endpoint string, url string")
+    rows = paged_fetch(reqs, t, max_pages=2, partitions=2, sleep=lambda s: None).collect()
+    got = sorted((r.request_id, r.page, r.http_status, r.attempts) for r in rows)
+    assert got == [(1, 1, 200, 1), (1, 2, 200, 1), (2, 1, 200, 1), (2, 2, 500, 3), (3, 1, 200, 1)]
