@@ -83,10 +83,10 @@ def group_zscore(
     get null statistics. z is null when a term is null or the deviation is 0.
     """
     v = F.col(value).cast("double")
-    keyed = df.filter(F.col(groups[0]).isNotNull())
-    for g in groups[1:]:
-        keyed = keyed.filter(F.col(g).isNotNull())
-    stats = keyed.groupBy(*groups).agg(
+    # Groups with a null part are aggregated too but never match the
+    # equi-join below; leaving them in keeps this branch identical to ``df``
+    # so Spark reuses its shuffles instead of recomputing them.
+    stats = df.groupBy(*groups).agg(
         F.avg(v).alias("media_grupo"), F.stddev_samp(v).alias("desvio_grupo")
     )
     joined = df.join(stats, on=list(groups), how="left")
