@@ -5,7 +5,10 @@ lines in dataset order. Spark reads a file split as one contiguous run of
 rows in line order, so a row's position is the number of lines in all
 earlier splits (ordered by file path and byte offset) plus its offset inside
 its split. Split sizes come from a small per-split aggregate whose running
-total runs over one row per split, never over the data.
+total runs over one row per split, never over the data. The scan is planned
+twice (aggregate and rows) with the same file splits, so the row ids of both
+plans agree; a rescan of changed files would not, so the landing folder must
+not change while a scan runs.
 """
 
 from __future__ import annotations
