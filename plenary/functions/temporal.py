@@ -5,7 +5,8 @@ Landed dates are zone-less ISO text of mixed precision
 They are split with a regular expression and rebuilt with
 ``try_make_timestamp`` in an explicit source zone, so bad text (including
 impossible dates such as 2024-02-31) becomes null instead of failing the job,
-and every precision parses in one column.
+and every precision parses in one column. Each parser is one SQL expression,
+so building it costs a single call into the JVM.
 """
 
 from __future__ import annotations
@@ -14,46 +15,53 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by T and HH:mm, optionally :ss and a fraction.
-ISO_LOCAL = r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2})(?::(\d{2}(?:\.\d{1,9})?))?)?$"
+ISO_LOCAL = "^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:T([0-9]{2}):([0-9]{2})(?::([0-9]{2}(?:[.][0-9]{1,9})?))?)?$"
 
 # A date, alone or followed by T and a time of day.
-ISO_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}(?:T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?$"
+ISO_DATE_PREFIX = "^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]{1,9})?)?)?$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _ref(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _part(c: Column, idx: int, default: str = "0") -> Column:
-    p = F.regexp_extract(c, ISO_LOCAL, idx)
-    return F.when(p == "", F.lit(default)).otherwise(p)
+def timestamp_sql(name: str, source_tz: str = "UTC") -> str:
+    """SQL text parsing column ``name`` as zone-less ISO text in ``source_tz``."""
+    c = _ref(name)
 
+    def part(i: int, default: str = "0") -> str:
+        return f"coalesce(nullif(regexp_extract({c}, '{ISO_LOCAL}', {i}), ''), '{default}')"
 
-def parse_iso_timestamp(c: Column | str, source_tz: str = "UTC") -> Column:
-    """Zone-less ISO text read in ``source_tz`` -> TIMESTAMP, null when invalid."""
-    c = _col(c)
-    sec = _part(c, 6).cast("decimal(16,6)")
-    ts = F.try_make_timestamp(
-        _part(c, 1).cast("int"),
-        _part(c, 2).cast("int"),
-        _part(c, 3).cast("int"),
-        _part(c, 4).cast("int"),
-        _part(c, 5).cast("int"),
-        sec,
-        F.lit(source_tz),
-    )
+    sec = f"CAST({part(6)} AS DECIMAL(16,6))"
+    tz = source_tz.replace("'", "")
     # A seconds field of 60 would roll over to the next minute; it is not valid ISO text.
-    return F.when(c.rlike(ISO_LOCAL) & (sec < 60), ts).cast("timestamp")
+    return (
+        f"CAST(CASE WHEN {c} RLIKE '{ISO_LOCAL}' AND {sec} < 60 THEN try_make_timestamp("
+        f"CAST({part(1)} AS INT), CAST({part(2)} AS INT), CAST({part(3)} AS INT), "
+        f"CAST({part(4)} AS INT), CAST({part(5)} AS INT), {sec}, '{tz}') END AS TIMESTAMP)"
+    )
+
+
+def date_sql(name: str) -> str:
+    """SQL text parsing column ``name`` when it starts with a valid ``yyyy-MM-dd``."""
+    c = _ref(name)
+    return (
+        f"CAST(CASE WHEN {c} RLIKE '{ISO_DATE_PREFIX}' "
+        f"THEN try_to_date(substring({c}, 1, 10), 'yyyy-MM-dd') END AS DATE)"
+    )
+
+
+def parse_iso_timestamp(name: str, source_tz: str = "UTC") -> Column:
+    """Zone-less ISO text read in ``source_tz`` -> TIMESTAMP, null when invalid."""
+    return F.expr(timestamp_sql(name, source_tz))
 
 
-def parse_iso_date(c: Column | str) -> Column:
+def parse_iso_date(name: str) -> Column:
     """Text starting with a valid ``yyyy-MM-dd`` (alone or with a time) -> DATE."""
-    c = _col(c)
-    return F.when(
-        c.rlike(ISO_DATE_PREFIX), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
-    ).cast("date")
+    return F.expr(date_sql(name))
 
 
 def parse_instant(c: Column | str) -> Column:
     """ISO-8601 text with an offset (the lineage ``ingest_ts``) -> TIMESTAMP instant."""
-    return _col(c).try_cast("timestamp")
+    c = F.col(c) if isinstance(c, str) else c
+    return c.try_cast("timestamp")

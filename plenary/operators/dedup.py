@@ -40,8 +40,7 @@ def dedup_keep_last(
     rest = [c for c in df.columns if c not in key]
     if not rest:
         return df.select(*key).distinct()
-    packed = F.struct(order.alias("__order"), *[F.col(f"`{c}`") for c in rest])
+    q = {c: "`" + c.replace("`", "``") + "`" for c in df.columns}
+    packed = F.struct(order.alias("__order"), F.expr("struct(" + ", ".join(q[c] for c in rest) + ")").alias("__rest"))
     best = df.groupBy(*key).agg(F.max(packed).alias("__best"))
-    return best.select(
-        *[F.col(f"`{c}`") if c in key else F.col(f"__best.`{c}`").alias(c) for c in df.columns]
-    )
+    return best.selectExpr(*[q[c] if c in key else f"__best.__rest.{q[c]} AS {q[c]}" for c in df.columns])

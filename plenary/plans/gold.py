@@ -330,17 +330,20 @@ def caucus_cohesion(votes: DataFrame, caucus_members: DataFrame, caucuses: DataF
 
 def cohesion_comparison(caucus_c: DataFrame, party_c: DataFrame) -> DataFrame:
     """One row: do caucuses vote more cohesively than parties, on average?"""
-    caucus_mean = caucus_c.agg(F.avg("alinhamento_medio")).scalar()
-    caucus_n = caucus_c.agg(F.count(F.lit(1))).scalar()
+    caucus = caucus_c.agg(
+        F.struct(
+            F.avg("alinhamento_medio").alias("m"), F.count(F.lit(1)).alias("n")
+        )
+    ).scalar()
     return party_c.agg(
         F.avg("alinhamento_medio").alias("media_partidos"),
         F.count(F.lit(1)).alias("n_partidos"),
     ).select(
-        caucus_mean.cast("double").alias("media_frentes"),
-        caucus_n.cast("bigint").alias("n_frentes"),
+        caucus["m"].cast("double").alias("media_frentes"),
+        caucus["n"].cast("bigint").alias("n_frentes"),
         "media_partidos",
         "n_partidos",
-        (caucus_mean > F.col("media_partidos")).alias("frentes_mais_coesas"),
+        (caucus["m"] > F.col("media_partidos")).alias("frentes_mais_coesas"),
     )
 
 

@@ -12,11 +12,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from plenary import entities as E
 from plenary.entities import EntitySpec
-from plenary.functions.temporal import parse_iso_date, parse_iso_timestamp
+from plenary.functions.temporal import date_sql, timestamp_sql
 from plenary.operators.columns import lift_struct_fields, rename_columns
 from plenary.operators.dedup import dedup_keep_last, ingest_order
 
@@ -34,16 +33,24 @@ def conform(bronze: DataFrame, spec: EntitySpec, source_tz: str = "UTC") -> Data
     have = set(df.columns)
     raw = []
     for f in spec.silver_schema.fields:
-        target = StringType() if f.name in temporal else f.dataType
-        if f.name in have:
-            raw.append(F.col(f"`{f.name}`").cast(target).alias(f.name))
-        else:
-            raw.append(F.lit(None).cast(target).alias(f.name))
-    df = df.select(*raw, "__ingest")
+        target = "STRING" if f.name in temporal else f.dataType.simpleString()
+        source = _ref(f.name) if f.name in have else "NULL"
+        raw.append(f"CAST({source} AS {target}) AS {_ref(f.name)}")
+    df = df.selectExpr(*raw, "__ingest")
     df = dedup_keep_last(df, spec.key, order=F.col("__ingest")).drop("__ingest")
-    typed = {c: parse_iso_timestamp(c, source_tz) for c in spec.timestamps}
-    typed.update({c: parse_iso_date(c) for c in spec.dates})
-    return df.withColumns(typed) if typed else df
+    if not temporal:
+        return df
+    typed = [
+        timestamp_sql(c, source_tz) + f" AS {_ref(c)}" if c in spec.timestamps
+        else date_sql(c) + f" AS {_ref(c)}" if c in spec.dates
+        else _ref(c)
+        for c in df.columns
+    ]
+    return df.selectExpr(*typed)
+
+
+def _ref(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def silver_members(bronze: DataFrame) -> DataFrame:

@@ -81,5 +81,5 @@ def test_timestamp_source_zone(spark):
 
 def test_date_parsing(spark):
     df = spark.createDataFrame([("2024-08-08T00:00",), ("2023-09-18",), ("2024-02-31",), ("18/09/2023",), (None,)], "s string")
-    got = [r.d for r in df.select(parse_iso_date(F.col("s")).alias("d")).collect()]
+    got = [r.d for r in df.select(parse_iso_date("s").alias("d")).collect()]
     assert got == [dt.date(2024, 8, 8), dt.date(2023, 9, 18), None, None, None]
