@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -35,6 +36,17 @@ GOLD_TABLES = (
 
 BronzeReader = Callable[[str], DataFrame]
 
+# Independent table writes submitted at once; each is its own Spark job, so
+# small tables no longer leave the cluster idle while the next one plans.
+CONCURRENT_WRITES = 4
+
+
+def write_all(builders: Mapping[str, Callable[[], object]], workers: int = CONCURRENT_WRITES) -> dict:
+    """Run independent write callables concurrently; results keyed like ``builders``."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in builders.items()}
+        return {name: f.result() for name, f in futures.items()}
+
 
 def build_silver(spark: SparkSession, read_bronze: BronzeReader, silver_root: str) -> DataFrame:
     """Conform and write every entity; a missing or failing entity is reported and skipped.
@@ -42,17 +54,19 @@ def build_silver(spark: SparkSession, read_bronze: BronzeReader, silver_root: st
     Returns ``entidade, linhas_bronze, linhas_silver, ok``. Bronze and silver
     counts are observed during the single write of each table.
     """
-    rows = []
-    for spec in E.ALL:
+    def load(spec: E.EntitySpec):
         try:
             bronze = read_bronze(spec.name)
             seen = Observation()
             silver = conform(bronze.observe(seen, F.count(F.lit(1)).alias("n")), spec)
             n_silver = write_parquet(silver, f"{silver_root}/{spec.silver}")
-            rows.append((spec.name, int(seen.get.get("n", 0)), n_silver, True))
+            return (spec.name, int(seen.get.get("n", 0)), n_silver, True)
         except (AnalysisException, OSError) as err:
             log.warning("entity %s skipped: %s", spec.name, str(err).splitlines()[0])
-            rows.append((spec.name, None, None, False))
+            return (spec.name, None, None, False)
+
+    done = write_all({spec.name: (lambda spec=spec: load(spec)) for spec in E.ALL})
+    rows = [done[spec.name] for spec in E.ALL]
     return spark.createDataFrame(
         rows, "entidade string, linhas_bronze bigint, linhas_silver bigint, ok boolean"
     )
@@ -114,8 +128,12 @@ def build_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root:
     atlas = spark.read.parquet(f"{gold_root}/caucus_atlas")
     builders["caucus_diversity"] = lambda: G.caucus_diversity(atlas)
     builders["top_members_by_caucuses"] = lambda: G.top_members_by_caucuses(atlas)
-    for name, build in builders.items():
-        counts[name] = write_parquet(build(), f"{gold_root}/{name}")
+    counts.update(
+        write_all(
+            {name: (lambda name=name, build=build: write_parquet(build(), f"{gold_root}/{name}"))
+             for name, build in builders.items()}
+        )
+    )
     return spark.createDataFrame(
         [(name, counts[name]) for name in GOLD_TABLES], "tabela string, linhas bigint"
     )

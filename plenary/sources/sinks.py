@@ -7,6 +7,7 @@ is one pass over its input and never a second job that recomputes the plan.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,9 @@ def jsonl_sink(spark: SparkSession, df: DataFrame, entity: str, path: str) -> Da
 
 def parquet_sink(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Write each named table under ``root/<name>`` and report ``tabela, linhas``."""
-    counts = [(name, write_parquet(df, f"{root}/{name}")) for name, df in tables.items()]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {name: pool.submit(write_parquet, df, f"{root}/{name}") for name, df in tables.items()}
+        counts = [(name, futures[name].result()) for name in tables]
     return spark.createDataFrame(counts, "tabela string, linhas bigint")
 
 
