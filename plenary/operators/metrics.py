@@ -73,28 +73,32 @@ def mean_cohesion(per_ballot: DataFrame, group: str) -> DataFrame:
 
 
 def group_zscore(
-    df: DataFrame, groups: Sequence[str], value: str, out_prefix: str = ""
+    df: DataFrame, groups: Sequence[str], value: str, min_group: int | None = None
 ) -> DataFrame:
     """Attach group mean, sample deviation and z-score of ``value``.
 
     Statistics are one aggregate per group (combined map-side) joined back on
     the group key; the join side is one row per group, which adaptive
     execution broadcasts when it is small. Rows whose group has a null part
-    get null statistics. z is null when a term is null or the deviation is 0.
+    get null statistics. z is null when a term is null or the deviation is 0,
+    and also when the group has fewer than ``min_group`` values, if given.
     """
     v = F.col(value).cast("double")
     # Groups with a null part are aggregated too but never match the
     # equi-join below; leaving them in keeps this branch identical to ``df``
     # so Spark reuses its shuffles instead of recomputing them.
     stats = df.groupBy(*groups).agg(
-        F.avg(v).alias("media_grupo"), F.stddev_samp(v).alias("desvio_grupo")
+        F.avg(v).alias("media_grupo"),
+        F.stddev_samp(v).alias("desvio_grupo"),
+        F.count(v).alias("__n"),
     )
     joined = df.join(stats, on=list(groups), how="left")
+    big_enough = F.lit(True) if min_group is None else F.col("__n") >= min_group
     z = F.when(
-        F.col("desvio_grupo") != 0,
+        (F.col("desvio_grupo") != 0) & big_enough,
         (F.col(value).cast("double") - F.col("media_grupo")) / F.col("desvio_grupo"),
     )
-    return joined.withColumn("zscore", z)
+    return joined.withColumn("zscore", z).drop("__n")
 
 
 def minmax_scaled(c: str, lo: Column, hi: Column) -> Column:

@@ -424,10 +424,16 @@ def monthly_party_spend(expenses: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def expense_outliers(expenses: DataFrame, members: DataFrame, z_thresh: float = 3.0) -> DataFrame:
-    """Expenses more than ``z_thresh`` sample deviations from their (category, state) mean."""
+def expense_outliers(
+    expenses: DataFrame, members: DataFrame, z_thresh: float = 3.0, min_group: int | None = None
+) -> DataFrame:
+    """Expenses more than ``z_thresh`` sample deviations from their (category, state) mean.
+
+    With ``min_group`` only groups of at least that many values can flag an
+    expense (with the row itself included, a threshold of 3 already needs 11).
+    """
     enriched = expenses.join(_who(members), on="id_deputado", how="left")
-    scored = group_zscore(enriched, ["tipo_despesa", "sigla_uf"], "valor_liquido")
+    scored = group_zscore(enriched, ["tipo_despesa", "sigla_uf"], "valor_liquido", min_group)
     return scored.filter(F.abs(F.col("zscore")) > z_thresh).select(
         "id_deputado",
         "cod_documento",

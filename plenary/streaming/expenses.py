@@ -34,8 +34,20 @@ def start_expense_stream(
     file_glob: str = "deputado_despesas*",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
-    """Start the stream from ``landing_dir`` into the snapshot under ``snapshot_root``."""
+    """Start the stream from ``landing_dir`` into the snapshot under ``snapshot_root``.
+
+    The state holds one row per key. ``rocksdb_state`` keeps it in RocksDB
+    (off-heap, spilled to local disk and checkpointed incrementally) for key
+    counts that do not fit executor memory; it must stay the same across
+    restarts of one checkpoint.
+    """
+    if rocksdb_state:
+        spark.conf.set(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     reader = (
         spark.readStream.schema(E.EXPENSES.bronze_schema)
         .option("pathGlobFilter", file_glob)

@@ -183,3 +183,12 @@ def test_party_history_versions(spark):
     got = [(r.sigla_partido, r.valido_de.month, r.atual) for r in
            G.member_party_history(landed).orderBy("valido_de").collect()]
     assert got == [("A", 10, False), ("B", 11, False), (None, 12, False), ("A", 1, True)]
+
+
+def test_min_group_size_suppresses_small_groups(spark):
+    members = spark.createDataFrame([(3, "C", "P", "S3", 1, None)], MEMBERS)
+    rows = [(3, 2024, 1, "T", f"c{i}", D(0), None, None, None) for i in range(10)]
+    rows += [(3, 2024, 1, "T", "c100", D(100), None, None, None)]
+    ex = spark.createDataFrame(rows, EXPENSES)
+    assert G.expense_outliers(ex, members, min_group=11).count() == 1
+    assert G.expense_outliers(ex, members, min_group=12).count() == 0

@@ -32,3 +32,19 @@ def test_build_silver_skips_missing_entity(spark, sf_dir, tmp_path):
     assert rep["deputados"].ok and rep["deputados"].linhas_silver == jobs.silver_members(spark, sf_dir).count()
     back = spark.read.parquet(str(tmp_path / "silver" / "silver_expenses"))
     assert back.count() == rep["deputado_despesas"].linhas_silver
+
+
+def test_refresh_rerun_after_a_stop_gives_the_same_tables(spark, sf_dir, tmp_path):
+    from plenary.plans.refresh import run_refresh
+
+    out = str(tmp_path / "refresh")
+    def read(name):
+        return spark.read.parquet(f"{sf_dir}/{name}.parquet")
+
+    first = sorted(map(tuple, run_refresh(spark, read, out).collect()))
+    # A stop mid-run leaves a half-written table behind; the rerun replaces it.
+    spark.range(3).write.mode("overwrite").parquet(f"{out}/gold/caucus_atlas")
+    second = sorted(map(tuple, run_refresh(spark, read, out).collect()))
+    assert first == second
+    layers = {layer for layer, _, _ in second}
+    assert layers == {"bronze", "silver", "gold"} and len(second) == 10 + 10 + 23
