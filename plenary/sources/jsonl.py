@@ -69,22 +69,34 @@ def jsonl_scan(spark: SparkSession, path: str, schema: StructType | None) -> Dat
     )
 
 
-def list_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
-    """(name, full path, length) of the plain files directly in ``folder``."""
+def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
+    """(name, full path, bytes) of the entries directly in ``folder``.
+
+    A plain file reports its length; a folder (a dataset written by the JSON
+    Lines sink) reports the total length of its data files, ignoring Spark's
+    marker and checksum files.
+    """
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     out = []
     for st in fs.listStatus(path):
+        p = st.getPath()
         if st.isFile():
-            out.append((st.getPath().getName(), st.getPath().toString(), int(st.getLen())))
+            out.append((p.getName(), p.toString(), int(st.getLen())))
+        elif st.isDirectory():
+            size = sum(
+                int(f.getLen()) for f in fs.listStatus(p)
+                if f.isFile() and not f.getPath().getName().startswith(("_", "."))
+            )
+            out.append((p.getName(), p.toString(), size))
     return sorted(out)
 
 
 def landing_scan(
     spark: SparkSession, folder: str, schema_for: Callable[[str], StructType | None]
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Every non-empty ``*.jsonl`` file of ``folder`` as a table named after the file.
+    """Every non-empty ``*.jsonl`` file (or dataset folder) of ``folder`` as a table named after it.
 
     Returns the tables and a report ``entity, rows, ok``: rows are the
     non-blank lines read, ok is false when no line parses as a JSON object.
@@ -92,7 +104,7 @@ def landing_scan(
     """
     tables: dict[str, DataFrame] = {}
     report = []
-    for name, full, length in list_files(spark, folder):
+    for name, full, length in list_entries(spark, folder):
         if not name.endswith(".jsonl") or length == 0:
             continue
         entity = name[: -len(".jsonl")]
