@@ -483,7 +483,7 @@ def table_overwrite(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Parties written as ``silver.parties``, read back by name and by path."""
+    """Parties written as ``silver.parties``, read back by name (SQL) and by path (DataFrame API)."""
     from pyspark.sql import functions as F
 
     from plenary.session import run_folder
@@ -491,7 +491,7 @@ def table_scan(spark: SparkSession, landed_dir: str) -> DataFrame:
 
     path = f"{run_folder(spark, 'tables')}/silver/parties"
     overwrite(spark, Silver(spark, landed_dir).parties, "silver", "parties", path=path)
-    by_name = scan(spark, "silver", "parties").select(F.lit("name").alias("via"), "*")
+    by_name = scan(spark, "silver", "parties", sql=True).select(F.lit("name").alias("via"), "*")
     by_path = scan(spark, path=path).select(F.lit("path").alias("via"), "*")
     return by_name.unionByName(by_path)
 

@@ -79,10 +79,17 @@ def table_overwrite(
 
 
 def table_scan(spark: SparkSession, layer: str | None = None, name: str | None = None,
-               path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """A layer table read by catalog name, or its files read by path."""
+               path: str | None = None, fmt: str = "parquet", sql: bool = False) -> DataFrame:
+    """A layer table read by catalog name, or its files read by path.
+
+    With ``sql=True`` the read is a SQL statement (``SELECT * FROM layer.name``
+    or ``SELECT * FROM parquet.`path```), as a report author would write it.
+    """
     if name is not None:
-        return spark.table(f"`{layer}`.`{name}`" if layer else f"`{name}`")
+        ident = f"`{layer}`.`{name}`" if layer else f"`{name}`"
+        return spark.sql(f"SELECT * FROM {ident}") if sql else spark.table(ident)
     if path is not None:
+        if sql:
+            return spark.sql(f"SELECT * FROM {fmt}.`{path}`")
         return spark.read.format(fmt).load(path)
     raise ValueError("give a table name or a path")

@@ -103,3 +103,14 @@ def test_stream_equals_silver(spark, sf_dir):
     out = jobs.stream_expense_landing(spark, sf_dir)
     full = jobs.silver_expenses(spark, sf_dir)
     assert out.count() == full.count() and out.exceptAll(full).count() == 0
+
+
+def test_table_scan_by_name_and_path_in_both_apis(spark, sf_dir, tmp_path):
+    from plenary.sources.sinks import table_scan
+
+    parties = jobs.silver_parties(spark, sf_dir)
+    path = str(tmp_path / "parties")
+    table_overwrite(spark, parties, "silver_scan", "parties", path=path)
+    for df in (table_scan(spark, "silver_scan", "parties"), table_scan(spark, "silver_scan", "parties", sql=True),
+               table_scan(spark, path=path), table_scan(spark, path=path, sql=True)):
+        assert df.exceptAll(parties).count() == 0 and parties.exceptAll(df).count() == 0
