@@ -483,6 +483,43 @@ def top_expenses_by_category(expenses: DataFrame, members: DataFrame, top: int =
     )
 
 
+def supplier_concentration(expenses: DataFrame, members: DataFrame) -> DataFrame:
+    """How concentrated each member's reimbursed documents are on few suppliers.
+
+    Per member: documents, distinct supplier tax ids (a missing id is one
+    more supplier), the Herfindahl index of document shares per supplier,
+    and the supplier with the most documents (ties go to the smaller tax id)
+    with its share. A member who files most documents with one supplier is a
+    common audit lead. Stacked aggregations: (member, supplier) counts first,
+    combined map-side, then one row per member.
+    """
+    per_supplier = (
+        expenses.filter(F.col("id_deputado").isNotNull())
+        .groupBy("id_deputado", "cnpj_fornecedor")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    top = F.min(F.struct(
+        (-F.col("__n")).alias("neg"),
+        F.col("cnpj_fornecedor").isNull().alias("missing"),
+        F.col("cnpj_fornecedor").alias("cnpj"),
+        F.col("__n").alias("n"),
+    ))
+    per_member = per_supplier.groupBy("id_deputado").agg(
+        F.sum("__n").alias("n_documentos"),
+        F.count(F.lit(1)).alias("n_fornecedores"),
+        F.sum(F.col("__n") * F.col("__n")).alias("__sq"),
+        top.alias("__top"),
+    )
+    return per_member.join(_who(members), on="id_deputado", how="left").select(
+        *WHO,
+        F.col("n_documentos").cast("bigint").alias("n_documentos"),
+        "n_fornecedores",
+        (F.col("__sq").cast("double") / (F.col("n_documentos").cast("double") ** 2)).alias("hhi"),
+        F.col("__top.cnpj").alias("fornecedor_principal"),
+        (F.col("__top.n") / F.col("n_documentos")).cast("double").alias("participacao_principal"),
+    )
+
+
 # --------------------------------------------------------------------- bodies
 
 # Name fragments that mark a committee of inquiry, matched anywhere in the
