@@ -543,7 +543,7 @@ def upsert_silver_snapshot(spark: SparkSession, landed_dir: str) -> DataFrame:
     t = parse_instant(F.col("_audit.ingest_ts"))
     cut = F.lit(UPSERT_CUT).cast("timestamp")
     root = run_folder(spark, "expenses")
-    snapshot.write_version(spark, root, S.conform(landed.filter(t < cut), E.EXPENSES))
+    snapshot.write_table(spark, root, S.conform(landed.filter(t < cut), E.EXPENSES), E.EXPENSES.key)
     return snapshot.upsert(spark, root, S.conform(landed.filter(t >= cut), E.EXPENSES), E.EXPENSES.key)
 
 

@@ -1,19 +1,29 @@
-"""Versioned Parquet snapshots of a silver table, merged with new batches.
-
-Parquet has no in-place update, so a merge writes the next version of the
-table next to the current one; a version becomes current only when its write
-committed (Spark's ``_SUCCESS`` marker). A merge that fails midway leaves the
-current version untouched.
+"""A silver table kept current by merging batches, rewriting only what a batch touches.
+
+The table is Parquet partitioned by a bucket of its leading key column (the
+member for expenses). Batches arrive grouped by member, so a batch touches
+few buckets; a merge reads only those buckets (partition pruning), joins them
+with the batch on the full key (nulls equal), writes the merged buckets to a
+staging folder, and then replaces just those bucket folders with Spark's
+dynamic partition overwrite. A merge that fails before that last step leaves
+the table unchanged, and merging the same batch again gives the same table,
+so a failed or replayed merge is simply run again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-VERSION_PREFIX = "v"
+BUCKET = "__bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
 def _fs(spark: SparkSession, root: str):
@@ -22,35 +32,30 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def exists(spark: SparkSession, root: str) -> bool:
     fs, path = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX) and name[1:].isdigit():
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
-
-
-def version_path(root: str, version: int) -> str:
-    return f"{root}/{VERSION_PREFIX}{version:06d}"
+    return bool(fs.exists(path))
 
 
-def read_current(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
-    """The latest committed version (optionally the latest below ``below``)."""
-    versions = [v for v in committed_versions(spark, root) if below is None or v < below]
-    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
+def write_table(spark: SparkSession, root: str, df: DataFrame, key: Sequence[str],
+                buckets: int = DEFAULT_BUCKETS) -> int:
+    """Create (or replace) the bucketed table under ``root``; returns rows written."""
+    obs = Observation()
+    (
+        df.withColumn(BUCKET, bucket_of(key[0], buckets))
+        .observe(obs, F.count(F.lit(1)).alias("n"))
+        # Few files per bucket; adaptive execution splits a bucket that is too large.
+        .hint("rebalance", BUCKET)
+        .write.mode("overwrite")
+        .partitionBy(BUCKET)
+        .parquet(root)
+    )
+    return int(obs.get.get("n", 0))
 
 
-def write_version(spark: SparkSession, root: str, df: DataFrame, version: int | None = None) -> int:
-    """Write ``df`` as a new committed version (or the given one) and return its number."""
-    versions = committed_versions(spark, root)
-    v = version if version is not None else (versions[-1] + 1 if versions else 1)
-    df.write.mode("overwrite").parquet(version_path(root, v))
-    return v
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows, without the bucket column."""
+    return spark.read.parquet(root).drop(BUCKET)
 
 
 def _differs(cols: Sequence[str]) -> Column:
@@ -60,15 +65,15 @@ def _differs(cols: Sequence[str]) -> Column:
     return changed
 
 
-def merge_batch(current: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
-    """The merged table (batch rows win on their keys) and the per-row action.
+def merge_batch(current: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The merged rows (batch rows win on their keys) with the action in ``__acao``.
 
     Keys match with nulls equal. The action is 'inserted' for batch keys new
     to the table, 'updated' when a non-key value changed, 'unchanged'
     otherwise, and null for table rows the batch does not touch.
     """
     cols = current.columns
-    rest = [c for c in cols if c not in key]
+    rest = [c for c in cols if c not in key and c != BUCKET]
     o = current.withColumn("__o", F.lit(True)).alias("o")
     b = batch.select(*cols).withColumn("__b", F.lit(True)).alias("b")
     cond = None
@@ -83,20 +88,23 @@ def merge_batch(current: DataFrame, batch: DataFrame, key: Sequence[str]) -> tup
         .when(in_b & _differs(rest), F.lit("updated"))
         .when(in_b, F.lit("unchanged"))
     )
-    return joined.select(*merged, action.alias("__acao")), action
+    return joined.select(*merged, action.alias("__acao"))
 
 
 def upsert(spark: SparkSession, root: str, batch: DataFrame, key: Sequence[str],
-           version: int | None = None) -> DataFrame:
-    """Merge ``batch`` into the current version under ``root``; report ``acao, linhas``.
-
-    With ``version`` the result is written as that version, merged onto the
-    latest version below it, so replaying the same batch is idempotent.
-    """
-    current = read_current(spark, root, below=version)
-    if current is None:
-        current = spark.createDataFrame([], batch.schema)
-    merged, _ = merge_batch(current, batch, key)
+           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge ``batch`` into the table under ``root``; report ``acao, linhas`` (keys per action)."""
+    if not exists(spark, root):
+        n = write_table(spark, root, batch, key, buckets)
+        return spark.createDataFrame(
+            [("inserted", n), ("updated", 0), ("unchanged", 0)], "acao string, linhas bigint"
+        )
+    staged = batch.withColumn(BUCKET, bucket_of(key[0], buckets))
+    current = spark.read.parquet(root)
+    touched = staged.select(BUCKET).distinct()
+    # Semi-join on the partition column: only the touched bucket folders are read.
+    old = current.join(touched, on=BUCKET, how="left_semi")
+    merged = merge_batch(old, staged.select(*current.columns), key)
     obs = Observation()
     counted = merged.observe(
         obs,
@@ -104,8 +112,18 @@ def upsert(spark: SparkSession, root: str, batch: DataFrame, key: Sequence[str],
         F.count_if(F.col("__acao") == "updated").alias("updated"),
         F.count_if(F.col("__acao") == "unchanged").alias("unchanged"),
     ).drop("__acao")
-    write_version(spark, root, counted, version)
+    staging = f"{root}/_staging/{uuid.uuid4().hex}"
+    counted.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     got = obs.get
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(root)
+    )
+    fs, _ = _fs(spark, staging)
+    fs.delete(spark._jvm.org.apache.hadoop.fs.Path(staging), True)
     return spark.createDataFrame(
         [(a, int(got.get(a, 0))) for a in ("inserted", "updated", "unchanged")],
         "acao string, linhas bigint",

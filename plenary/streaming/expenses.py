@@ -4,11 +4,10 @@ The conformer's keep-latest aggregation runs as a streaming aggregation: the
 state store holds, per (member, document code), the record with the greatest
 ingest instant seen so far, so a late record with an older ingest time never
 replaces a newer one and arrival order does not matter. Each micro-batch
-emits the keys it touched (update mode) and merges them into a versioned
-Parquet snapshot; the version number is derived from the batch id, so a
-batch replayed after a failure rewrites the same version. Progress and state
-live in the checkpoint folder, so a restart neither loses nor doubles
-records.
+emits the keys it touched (update mode) and merges them into the bucketed
+silver table, rewriting only the buckets the batch touched; merging a
+replayed batch again gives the same table. Progress and state live in the
+checkpoint folder, so a restart neither loses nor doubles records.
 """
 
 from __future__ import annotations
@@ -57,7 +56,7 @@ def start_expense_stream(
     updates = expense_updates(reader.parquet(landing_dir))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        snapshot.upsert(batch.sparkSession, snapshot_root, batch, E.EXPENSES.key, version=batch_id + 1)
+        snapshot.upsert(batch.sparkSession, snapshot_root, batch, E.EXPENSES.key)
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -69,6 +68,7 @@ def start_expense_stream(
 
 
 def current_expenses(spark: SparkSession, snapshot_root: str) -> DataFrame:
-    """The merged snapshot, or an empty silver expense table before the first batch."""
-    df = snapshot.read_current(spark, snapshot_root)
-    return df if df is not None else spark.createDataFrame([], E.EXPENSES.silver_schema)
+    """The merged table, or an empty silver expense table before the first batch."""
+    if not snapshot.exists(spark, snapshot_root):
+        return spark.createDataFrame([], E.EXPENSES.silver_schema)
+    return snapshot.read_table(spark, snapshot_root).select(*E.EXPENSES.silver_schema.fieldNames())

@@ -90,13 +90,18 @@ def test_upsert_then_equals_full_silver(spark, sf_dir, tmp_path):
     t = F.col("_audit.ingest_ts").try_cast("timestamp")
     cut = F.lit(dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)).cast("timestamp")
     root = str(tmp_path / "snap")
-    snapshot.write_version(spark, root, conform(landed.filter(t < cut), E.EXPENSES))
-    counts = {r.acao: r.linhas for r in snapshot.upsert(spark, root, conform(landed.filter(t >= cut), E.EXPENSES), E.EXPENSES.key).collect()}
+    snapshot.write_table(spark, root, conform(landed.filter(t < cut), E.EXPENSES), E.EXPENSES.key, buckets=16)
+    batch = conform(landed.filter(t >= cut), E.EXPENSES)
+    counts = {r.acao: r.linhas for r in snapshot.upsert(spark, root, batch, E.EXPENSES.key, buckets=16).collect()}
     full = conform(landed, E.EXPENSES)
-    merged = snapshot.read_current(spark, root)
+    merged = snapshot.read_table(spark, root).select(*full.columns)
     assert merged.count() == full.count()
     assert merged.exceptAll(full).count() == 0
-    assert sum(counts.values()) == conform(landed.filter(t >= cut), E.EXPENSES).count()
+    assert sum(counts.values()) == batch.count() and counts["inserted"] + counts["updated"] > 0
+    # Merging the same batch again changes nothing.
+    again = {r.acao: r.linhas for r in snapshot.upsert(spark, root, batch, E.EXPENSES.key, buckets=16).collect()}
+    assert again == {"inserted": 0, "updated": 0, "unchanged": batch.count()}
+    assert snapshot.read_table(spark, root).select(*full.columns).exceptAll(full).count() == 0
 
 
 def test_stream_equals_silver(spark, sf_dir):
