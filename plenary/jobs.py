@@ -234,6 +234,11 @@ def supplier_ranking(spark: SparkSession, landed_dir: str) -> DataFrame:
     return G.supplier_ranking(Silver(spark, landed_dir).expenses)
 
 
+def expense_monthly_outliers(spark: SparkSession, landed_dir: str) -> DataFrame:
+    s = Silver(spark, landed_dir)
+    return G.expense_monthly_outliers(s.expenses, s.members)
+
+
 def supplier_concentration(spark: SparkSession, landed_dir: str) -> DataFrame:
     s = Silver(spark, landed_dir)
     return G.supplier_concentration(s.expenses, s.members)

@@ -520,6 +520,56 @@ def supplier_concentration(expenses: DataFrame, members: DataFrame) -> DataFrame
     )
 
 
+# Modified z-score cut-off and the factor that makes the median absolute
+# deviation estimate a normal standard deviation.
+ROBUST_Z_THRESH = 3.5
+MAD_TO_SIGMA = 1.4826
+
+
+def expense_monthly_outliers(
+    expenses: DataFrame, members: DataFrame, z_thresh: float = ROBUST_Z_THRESH
+) -> DataFrame:
+    """Filing months in which a member's net spend is far above the member's own norm.
+
+    Each member's spend is summed per filing (year, month); the member's
+    median month and median absolute deviation give a robust z-score,
+    (total - median) / (1.4826 * MAD), which one huge month cannot mask the
+    way it inflates a standard deviation. Months above ``z_thresh`` are
+    kept; a member with MAD 0 has no score. The exact medians run per member
+    over that member's months, so no group grows beyond the number of months
+    in the data.
+    """
+    monthly = (
+        expenses.filter(F.col("id_deputado").isNotNull())
+        .groupBy("id_deputado", "ano", "mes")
+        .agg(F.coalesce(F.sum("valor_liquido"), F.lit(0)).cast("double").alias("total"))
+    )
+    center = monthly.groupBy("id_deputado").agg(
+        F.median("total").alias("mediana"), F.count(F.lit(1)).alias("n_meses")
+    )
+    spread = (
+        monthly.join(center, on="id_deputado")
+        .withColumn("__dev", F.abs(F.col("total") - F.col("mediana")))
+        .groupBy("id_deputado")
+        .agg(F.median("__dev").alias("mad"))
+    )
+    scored = (
+        monthly.join(center, on="id_deputado")
+        .join(spread, on="id_deputado")
+        .withColumn(
+            "z_robusto",
+            F.when(
+                F.col("mad") > 0,
+                (F.col("total") - F.col("mediana")) / (F.lit(MAD_TO_SIGMA) * F.col("mad")),
+            ),
+        )
+        .filter(F.col("z_robusto") > z_thresh)
+    )
+    return scored.join(_who(members), on="id_deputado", how="left").select(
+        *WHO, "ano", "mes", "total", "mediana", "mad", "n_meses", "z_robusto"
+    )
+
+
 # --------------------------------------------------------------------- bodies
 
 # Name fragments that mark a committee of inquiry, matched anywhere in the
