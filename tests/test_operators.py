@@ -83,3 +83,17 @@ def test_date_parsing(spark):
     df = spark.createDataFrame([("2024-08-08T00:00",), ("2023-09-18",), ("2024-02-31",), ("18/09/2023",), (None,)], "s string")
     got = [r.d for r in df.select(parse_iso_date("s").alias("d")).collect()]
     assert got == [dt.date(2024, 8, 8), dt.date(2023, 9, 18), None, None, None]
+
+
+def test_conform_fills_missing_declared_columns_with_typed_nulls(spark):
+    from plenary import entities as E
+    from plenary.plans.silver import conform
+
+    # A landed body batch without the optional date fields (made up for the test).
+    landed = spark.createDataFrame(
+        [(1, "S", "CPI X", 3, "T", ("2026-10-05T02:00:00+00:00", "orgaos", "u"))],
+        f"id bigint, sigla string, nome string, codTipoOrgao bigint, tipoOrgao string, _audit {AUDIT}",
+    )
+    out = conform(landed, E.BODIES)
+    assert out.columns == ["id_orgao", "sigla_orgao", "nome_orgao", "cod_tipo_orgao", "tipo_orgao", "data_inicio", "data_fim"]
+    assert dict(out.dtypes)["data_inicio"] == "date" and out.first().data_fim is None

@@ -119,3 +119,27 @@ def test_table_scan_by_name_and_path_in_both_apis(spark, sf_dir, tmp_path):
     for df in (table_scan(spark, "silver_scan", "parties"), table_scan(spark, "silver_scan", "parties", sql=True),
                table_scan(spark, path=path), table_scan(spark, path=path, sql=True)):
         assert df.exceptAll(parties).count() == 0 and parties.exceptAll(df).count() == 0
+
+
+def test_failed_merge_leaves_table_unchanged(spark, sf_dir, tmp_path):
+    landed = spark.read.parquet(f"{sf_dir}/deputado_despesas.parquet")
+    root = str(tmp_path / "snap")
+    snapshot.write_table(spark, root, conform(landed, E.EXPENSES), E.EXPENSES.key, buckets=8)
+    before = snapshot.read_table(spark, root).collect()
+    # A batch whose evaluation fails part-way through the merge.
+    bad = conform(landed, E.EXPENSES).withColumn(
+        "valor_liquido", F.when(F.col("mes") == 6, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("valor_liquido"))
+    )
+    with pytest.raises(Exception):
+        snapshot.upsert(spark, root, bad, E.EXPENSES.key, buckets=8)
+    after = snapshot.read_table(spark, root)
+    assert after.count() == len(before)
+    assert after.exceptAll(spark.createDataFrame(before, after.schema)).count() == 0
+
+
+def test_command_line_lists_every_job(capsys):
+    from plenary.__main__ import job_names, main
+
+    main(["list"])
+    listed = capsys.readouterr().out.split()
+    assert listed == job_names() and "caucus_diversity" in listed and "Silver" not in listed
