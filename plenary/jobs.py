@@ -10,12 +10,22 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plenary import entities as E
+from plenary.functions.temporal import parse_instant, parse_iso_timestamp
+from plenary.operators import columns as C
+from plenary.operators.dedup import dedup_keep_last as keep_last
+from plenary.operators.lineage import batch_lineage as stamp_batch
 from plenary.plans import gold as G
+from plenary.plans import quality, refresh, snapshot
 from plenary.plans import reports as R
 from plenary.plans import silver as S
+from plenary.session import run_folder
+from plenary.sources import fanout, sinks
+from plenary.sources import pages as P
 from plenary.sources.landed import read_all_landed, read_landed
+from plenary.streaming import expenses as expense_stream
 
 # Reference instant for the public calendar of upcoming events.
 UPCOMING_AS_OF = datetime(2026, 10, 1, tzinfo=timezone.utc)
@@ -325,10 +335,8 @@ def report_bronze_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def silver_expectations(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.plans.quality import silver_expectations as expectations
-
     s = Silver(spark, landed_dir)
-    return expectations({spec.silver: s.table(spec) for spec in E.ALL})
+    return quality.silver_expectations({spec.silver: s.table(spec) for spec in E.ALL})
 
 
 # ----------------------------------------------------------- column operators
@@ -339,29 +347,21 @@ LINEAGE_CLOCK = datetime(2027, 1, 10, 3, 4, 5, 678000, tzinfo=timezone.utc)
 
 
 def lift_struct_fields(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.operators.columns import lift_struct_fields as lift
-
-    return lift(read_landed(spark, landed_dir, E.VOTES.name), E.VOTES.lift)
+    return C.lift_struct_fields(read_landed(spark, landed_dir, E.VOTES.name), E.VOTES.lift)
 
 
 def flatten_structs(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.operators.columns import flatten_structs as flatten
-
-    return flatten(read_landed(spark, landed_dir, E.VOTES.name))
+    return C.flatten_structs(read_landed(spark, landed_dir, E.VOTES.name))
 
 
 def drop_by_prefix(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.operators.columns import drop_by_prefix as drop, flatten_structs as flatten
-
-    return drop(flatten(read_landed(spark, landed_dir, E.VOTES.name)), "_audit")
+    return C.drop_by_prefix(C.flatten_structs(read_landed(spark, landed_dir, E.VOTES.name)), "_audit")
 
 
 def rename_columns(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.operators.columns import rename_columns as rename
-
     mapping = dict(E.MEMBERS.renames)
     mapping["fotoPerfil"] = "foto_perfil"
-    return rename(read_landed(spark, landed_dir, E.MEMBERS.name), mapping)
+    return C.rename_columns(read_landed(spark, landed_dir, E.MEMBERS.name), mapping)
 
 
 def coerce_temporal(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -370,7 +370,6 @@ def coerce_temporal(spark: SparkSession, landed_dir: str) -> DataFrame:
     Only the event's scalar fields and lineage are kept; the nested body
     list is left to the silver conformer.
     """
-    from plenary.functions.temporal import parse_iso_timestamp
 
     events = read_landed(spark, landed_dir, E.EVENTS.name)
     return events.select(
@@ -384,30 +383,22 @@ def coerce_temporal(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def dedup_keep_last(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.operators.dedup import dedup_keep_last as dedup
-
-    return dedup(read_landed(spark, landed_dir, E.CAUCUS_MEMBERS.name), ["_parent_id", "id"])
+    return keep_last(read_landed(spark, landed_dir, E.CAUCUS_MEMBERS.name), ["_parent_id", "id"])
 
 
 def select_existing(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.operators.columns import select_existing as select
-
-    return select(read_landed(spark, landed_dir, E.MEMBERS.name), ["id", "nome", "fotoPerfil", "siglaUf", "email"])
+    return C.select_existing(read_landed(spark, landed_dir, E.MEMBERS.name), ["id", "nome", "fotoPerfil", "siglaUf", "email"])
 
 
 def ensure_columns(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.operators.columns import ensure_columns as ensure
-
-    return ensure(
+    return C.ensure_columns(
         read_landed(spark, landed_dir, E.BODIES.name),
         [("dataInicio", "string"), ("dataFim", "string"), ("dataInstalacao", "date")],
     )
 
 
 def batch_lineage(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.operators.lineage import batch_lineage as stamp
-
-    return stamp(read_landed(spark, landed_dir, E.MEMBERS.name), E.MEMBERS.name, LINEAGE_CLOCK)
+    return stamp_batch(read_landed(spark, landed_dir, E.MEMBERS.name), E.MEMBERS.name, LINEAGE_CLOCK)
 
 
 # ------------------------------------------------------------- fetched pages
@@ -416,28 +407,20 @@ PAGES = "landed_pages"
 
 
 def envelope_records(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.sources.pages import envelope_records as records
-
-    return records(read_landed(spark, landed_dir, PAGES))
+    return P.envelope_records(read_landed(spark, landed_dir, PAGES))
 
 
 def page_continuation(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.sources.pages import page_continuation as continuation
-
-    return continuation(read_landed(spark, landed_dir, PAGES))
+    return P.page_continuation(read_landed(spark, landed_dir, PAGES))
 
 
 def record_lineage(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.sources import pages as P
-
     pages = read_landed(spark, landed_dir, PAGES)
     return P.record_lineage(P.envelope_records(pages), pages, LINEAGE_CLOCK)
 
 
 def fanout_parent_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.sources.fanout import fanout_parent_keys as parent_keys
-
-    return parent_keys(read_all_landed(spark, landed_dir))
+    return fanout.fanout_parent_keys(read_all_landed(spark, landed_dir))
 
 
 # Run year of the default request plan.
@@ -445,9 +428,7 @@ RUN_YEAR = 2026
 
 
 def fanout_requests(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.sources.fanout import fanout_parent_keys as parent_keys, fanout_requests as requests
-
-    return requests(parent_keys(read_all_landed(spark, landed_dir)), RUN_YEAR)
+    return fanout.fanout_requests(fanout.fanout_parent_keys(read_all_landed(spark, landed_dir)), RUN_YEAR)
 
 
 # ------------------------------------------------------------ writing jobs
@@ -455,37 +436,26 @@ def fanout_requests(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def land_pages_to_bronze(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.session import run_folder
-    from plenary.sources.pages import land_pages
-
-    return land_pages(spark, read_landed(spark, landed_dir, PAGES), run_folder(spark, "bronze"), LINEAGE_CLOCK)
+    return P.land_pages(spark, read_landed(spark, landed_dir, PAGES), run_folder(spark, "bronze"), LINEAGE_CLOCK)
 
 
 def jsonl_sink(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.session import run_folder
-    from plenary.sources.sinks import jsonl_sink as sink
-
     target = f"{run_folder(spark, 'jsonl')}/{E.VOTES.name}"
-    return sink(spark, read_landed(spark, landed_dir, E.VOTES.name), E.VOTES.name, target)
+    return sinks.jsonl_sink(spark, read_landed(spark, landed_dir, E.VOTES.name), E.VOTES.name, target)
 
 
 def parquet_sink(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.session import run_folder
-    from plenary.sources.sinks import parquet_sink as sink
-
     s = Silver(spark, landed_dir)
-    return sink(spark, {spec.silver: s.table(spec) for spec in E.ALL}, run_folder(spark, "silver"))
+    return sinks.parquet_sink(spark, {spec.silver: s.table(spec) for spec in E.ALL}, run_folder(spark, "silver"))
 
 
 def table_overwrite(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Write members as ``silver.expenses``, then replace it (rows and schema) with expenses."""
-    from plenary.session import run_folder
-    from plenary.sources.sinks import table_overwrite as overwrite
 
     s = Silver(spark, landed_dir)
     path = f"{run_folder(spark, 'tables')}/silver/expenses"
-    first = overwrite(spark, s.members, "silver", "expenses", path=path)
-    second = overwrite(spark, s.expenses, "silver", "expenses", path=path)
+    first = sinks.table_overwrite(spark, s.members, "silver", "expenses", path=path)
+    second = sinks.table_overwrite(spark, s.expenses, "silver", "expenses", path=path)
     return spark.createDataFrame(
         [(1, "silver.expenses", first), (2, "silver.expenses", second)],
         "ordem int, tabela string, linhas bigint",
@@ -494,39 +464,26 @@ def table_overwrite(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Parties written as ``silver.parties``, read back by name (SQL) and by path (DataFrame API)."""
-    from pyspark.sql import functions as F
-
-    from plenary.session import run_folder
-    from plenary.sources.sinks import table_overwrite as overwrite, table_scan as scan
 
     path = f"{run_folder(spark, 'tables')}/silver/parties"
-    overwrite(spark, Silver(spark, landed_dir).parties, "silver", "parties", path=path)
-    by_name = scan(spark, "silver", "parties", sql=True).select(F.lit("name").alias("via"), "*")
-    by_path = scan(spark, path=path).select(F.lit("path").alias("via"), "*")
+    sinks.table_overwrite(spark, Silver(spark, landed_dir).parties, "silver", "parties", path=path)
+    by_name = sinks.table_scan(spark, "silver", "parties", sql=True).select(F.lit("name").alias("via"), "*")
+    by_path = sinks.table_scan(spark, path=path).select(F.lit("path").alias("via"), "*")
     return by_name.unionByName(by_path)
 
 
 def build_silver(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.plans.refresh import build_silver as build
-    from plenary.session import run_folder
-
-    return build(spark, lambda name: read_landed(spark, landed_dir, name), run_folder(spark, "silver"))
+    return refresh.build_silver(spark, lambda name: read_landed(spark, landed_dir, name), run_folder(spark, "silver"))
 
 
 def build_gold(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.plans.refresh import build_gold as build, build_silver as conform_all, read_silver
-    from plenary.session import run_folder
-
     root = run_folder(spark, "layers")
-    conform_all(spark, lambda name: read_landed(spark, landed_dir, name), f"{root}/silver").collect()
-    return build(spark, read_silver(spark, f"{root}/silver"), f"{root}/gold", UPCOMING_AS_OF)
+    refresh.build_silver(spark, lambda name: read_landed(spark, landed_dir, name), f"{root}/silver").collect()
+    return refresh.build_gold(spark, refresh.read_silver(spark, f"{root}/silver"), f"{root}/gold", UPCOMING_AS_OF)
 
 
 def run_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from plenary.plans.refresh import run_refresh as refresh
-    from plenary.session import run_folder
-
-    return refresh(
+    return refresh.run_refresh(
         spark, lambda name: read_landed(spark, landed_dir, name), run_folder(spark, "refresh"),
         as_of=UPCOMING_AS_OF,
     )
@@ -538,11 +495,6 @@ UPSERT_CUT = datetime(2027, 1, 1, tzinfo=timezone.utc)
 
 def upsert_silver_snapshot(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Silver expenses of rows landed before the cut, then the later batch merged in."""
-    from pyspark.sql import functions as F
-
-    from plenary.functions.temporal import parse_instant
-    from plenary.plans import snapshot
-    from plenary.session import run_folder
 
     landed = read_landed(spark, landed_dir, E.EXPENSES.name)
     t = parse_instant(F.col("_audit.ingest_ts"))
@@ -554,10 +506,8 @@ def upsert_silver_snapshot(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def stream_expense_landing(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Run the expense stream over the landed files until caught up; return the snapshot."""
-    from plenary.session import run_folder
-    from plenary.streaming.expenses import current_expenses, start_expense_stream
 
     root = run_folder(spark, "stream")
-    query = start_expense_stream(spark, landed_dir, f"{root}/expenses", f"{root}/checkpoint")
+    query = expense_stream.start_expense_stream(spark, landed_dir, f"{root}/expenses", f"{root}/checkpoint")
     query.awaitTermination()
-    return current_expenses(spark, f"{root}/expenses")
+    return expense_stream.current_expenses(spark, f"{root}/expenses")
