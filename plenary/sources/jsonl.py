@@ -30,12 +30,15 @@ log = logging.getLogger(__name__)
 CORRUPT = "_corrupt_record"
 
 
-def jsonl_scan(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+def jsonl_scan(
+    spark: SparkSession, path: str, schema: StructType | None, with_seq: bool = True
+) -> DataFrame:
     """Rows of the JSON Lines at ``path``: ``_seq``, ``_corrupt_record``, then the declared fields.
 
     Blank lines are skipped. A malformed line yields a row whose fields are
     null and whose ``_corrupt_record`` holds the raw line. Without a schema
-    the fields are inferred (an extra pass over the data).
+    the fields are inferred (an extra pass over the data). ``with_seq=False``
+    leaves out the line number and with it the per-split pass.
     """
     reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
     if schema is not None:
@@ -48,6 +51,8 @@ def jsonl_scan(spark: SparkSession, path: str, schema: StructType | None) -> Dat
     if not declared:
         # No line parsed as an object: every non-blank line is a corrupt record.
         raw = spark.read.text(path).filter(F.trim("value") != "").select(F.col("value").alias(CORRUPT))
+    if not with_seq:
+        return raw.select(F.col(CORRUPT), *[F.col(f"`{c}`") for c in declared])
     located = raw.select(
         "*",
         F.col("_metadata.file_path").alias("__file"),
@@ -93,6 +98,15 @@ def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]
     return sorted(out)
 
 
+def landing_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """(entity, path) of every non-empty ``*.jsonl`` file or dataset folder in ``folder``."""
+    return [
+        (name[: -len(".jsonl")], full)
+        for name, full, length in list_entries(spark, folder)
+        if name.endswith(".jsonl") and length > 0
+    ]
+
+
 def landing_scan(
     spark: SparkSession, folder: str, schema_for: Callable[[str], StructType | None]
 ) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -104,10 +118,7 @@ def landing_scan(
     """
     tables: dict[str, DataFrame] = {}
     report = []
-    for name, full, length in list_entries(spark, folder):
-        if not name.endswith(".jsonl") or length == 0:
-            continue
-        entity = name[: -len(".jsonl")]
+    for entity, full in landing_files(spark, folder):
         try:
             df = jsonl_scan(spark, full, schema_for(entity))
             fields = [c for c in df.columns if c not in ("_seq", CORRUPT)]
@@ -123,7 +134,7 @@ def landing_scan(
             tables[entity] = df
             report.append((entity, int(stats["rows"]), int(stats["good"]) > 0))
         except (AnalysisException, OSError) as err:
-            log.warning("landing file %s unreadable: %s", name, str(err).splitlines()[0])
+            log.warning("landing file %s unreadable: %s", entity, str(err).splitlines()[0])
             report.append((entity, 0, False))
     return tables, spark.createDataFrame(report, "entity string, rows bigint, ok boolean")
 
@@ -142,11 +153,12 @@ def ingest_bronze(
     schema) and its files live under ``bronze_root``. Returns
     ``endpoint, linhas`` with the lines loaded per entity.
     """
-    tables, _ = landing_scan(spark, folder, schema_for)
     rows = []
-    for entity, df in sorted(tables.items()):
+    for entity, full in landing_files(spark, folder):
         try:
-            stamped = batch_lineage(df.drop("_seq"), entity, clock)
+            # One pass per file: read, stamp and write, counting lines as they are written.
+            df = jsonl_scan(spark, full, schema_for(entity), with_seq=False)
+            stamped = batch_lineage(df, entity, clock)
             n = table_overwrite(spark, stamped, layer, entity, path=f"{bronze_root}/{entity}")
             rows.append((entity, n))
         except (AnalysisException, OSError) as err:
