@@ -38,9 +38,10 @@ def norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        v = v.asDict()
     if isinstance(v, dict):
-        return tuple(norm(x) for x in v.values())
+        # Structs and maps both compare by their sorted (name, value) items.
+        return tuple(sorted(((str(k), norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
