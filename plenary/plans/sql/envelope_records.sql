@@ -2,7 +2,7 @@
 WITH ok AS (
   SELECT request_id, endpoint, json_extract(body, '$.dados') AS dados
   FROM landed_pages
-  WHERE http_status = 200 AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+  WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(CAST(body AS JSON)) = 'OBJECT' ELSE false END
 ), elems AS (
   SELECT request_id, endpoint, unnest(CAST(dados AS JSON[])) AS rec,
          unnest(range(len(CAST(dados AS JSON[])))) AS rec_pos
