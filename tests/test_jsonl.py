@@ -33,3 +33,23 @@ def test_landing_scan_reads_files_and_sink_folders(spark, tmp_path):
     got = {r.entity: (r.rows, r.ok) for r in report.collect()}
     assert got == {"partidos": (2, True), "quebrado": (1, False), "deputados": (1, True)}
     assert tables["deputados"].first().nome == "x"
+
+
+def test_line_numbers_survive_files_cut_into_many_splits(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    folder = tmp_path / "many"
+    folder.mkdir()
+    # Made-up lines; each carries its own position in the dataset.
+    lines = [f'{{"id": {i}, "nome": "linha {i} ção", "cod": "{i % 7}"}}' for i in range(3000)]
+    (folder / "part-0.json").write_text("\n".join(lines[:1700]) + "\n", encoding="utf-8")
+    (folder / "part-1.json").write_text("\n".join(lines[1700:]) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = jsonl_scan(spark, str(folder), StructType.fromDDL(SCHEMA_DDL))
+        assert df.rdd.getNumPartitions() > 4
+        rows = df.select("_seq", "id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r._seq, r.id) for r in rows) == [(i, i) for i in range(3000)]
