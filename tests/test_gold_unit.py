@@ -5,7 +5,6 @@ import itertools
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from plenary.plans import gold as G
 from plenary.operators.skew import salted_inner_join

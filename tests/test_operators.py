@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from plenary.functions.temporal import parse_iso_date, parse_iso_timestamp
 from plenary.operators.columns import (
