@@ -2,6 +2,7 @@
 
     python -m plenary refresh --landed /data/landed --out /data/lake
     python -m plenary job caucus_diversity --landed /data/landed [--write /data/out] [--rows 20]
+    python -m plenary explain caucus_cohesion --landed /data/landed
     python -m plenary list
 """
 
@@ -34,6 +35,9 @@ def main(argv: list[str] | None = None) -> None:
     one.add_argument("--landed", required=True)
     one.add_argument("--write", help="write the result here as Parquet instead of printing it")
     one.add_argument("--rows", type=int, default=20, help="rows to print")
+    plan = sub.add_parser("explain", help="print a job's physical plan")
+    plan.add_argument("name", choices=job_names())
+    plan.add_argument("--landed", required=True)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -49,6 +53,8 @@ def main(argv: list[str] | None = None) -> None:
 
         report = run_refresh(spark, lambda name: read_landed(spark, args.landed, name), args.out)
         report.show(100, truncate=False)
+    elif args.command == "explain":
+        getattr(jobs, args.name)(spark, args.landed).explain("formatted")
     else:
         df = getattr(jobs, args.name)(spark, args.landed)
         if args.write:

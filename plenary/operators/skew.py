@@ -20,6 +20,20 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 2000
 
 
+def hot_keys(right: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """``key, __k``: keys holding more than ``rows_per_bucket`` rows, with their bucket count.
+
+    One row per hot key only, so at most rows(right) / rows_per_bucket rows.
+    """
+    return (
+        right.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .filter(F.col("__n") > rows_per_bucket)
+        .select(key, F.ceil(F.col("__n") / F.lit(rows_per_bucket)).cast("int").alias("__k"))
+    )
+
+
 def salted_inner_join(
     left: DataFrame,
     right: DataFrame,
@@ -34,13 +48,7 @@ def salted_inner_join(
     """
     left = left.filter(F.col(key).isNotNull())
     right = right.filter(F.col(key).isNotNull())
-    # One row per hot key only: at most rows(right) / rows_per_bucket rows.
-    hot = (
-        right.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .filter(F.col("__n") > rows_per_bucket)
-        .select(key, F.ceil(F.col("__n") / F.lit(rows_per_bucket)).cast("int").alias("__k"))
-    )
+    hot = hot_keys(right, key, rows_per_bucket)
     r = right.join(hot, on=key, how="left").withColumn(
         "__s",
         F.when(F.col("__k").isNull(), F.lit(0)).otherwise(

@@ -191,3 +191,15 @@ def test_min_group_size_suppresses_small_groups(spark):
     ex = spark.createDataFrame(rows, EXPENSES)
     assert G.expense_outliers(ex, members, min_group=11).count() == 1
     assert G.expense_outliers(ex, members, min_group=12).count() == 0
+
+
+def test_hot_key_gets_buckets_by_its_size(spark):
+    from plenary.operators.skew import hot_keys
+
+    # One member holds most rows on the right side of the join.
+    right = spark.createDataFrame([(1, j) for j in range(10000)] + [(2, 0), (None, 5)], "k bigint, r bigint")
+    got = {r["k"]: r["__k"] for r in hot_keys(right, "k", rows_per_bucket=1000).collect()}
+    assert got == {1: 10}
+    left = spark.createDataFrame([(1, 0), (1, 1), (2, 2)], "k bigint, l bigint")
+    joined = salted_inner_join(left, right, "k", ["r"], rows_per_bucket=1000)
+    assert joined.count() == 2 * 10000 + 1
