@@ -131,3 +131,30 @@ def report_table_counts(dim_member: DataFrame, fact_vote: DataFrame, fact_attend
 
 def report_bronze_counts(bronze: Mapping[str, DataFrame]) -> DataFrame:
     return count_rows(bronze, name_col="endpoint").orderBy(F.col("linhas").desc(), F.col("endpoint").asc())
+
+
+# Gold tables each report reads, by report name.
+REPORT_SOURCES = {
+    "report_diverse_caucuses": ("caucus_diversity",),
+    "report_top_attendance": ("attendance_rate",),
+    "report_cohesive_caucuses": ("caucus_cohesion",),
+    "report_top_suppliers": ("supplier_ranking",),
+    "report_top_outliers": ("expense_outliers",),
+    "report_inquiries": ("inquiry_audit",),
+    "report_most_engaged": ("engagement_score",),
+    "report_most_absent": ("vote_absenteeism",),
+    "report_table_counts": ("dim_member", "fact_vote", "fact_attendance", "fact_expense"),
+}
+
+
+def sql_report(spark, name: str, gold: Mapping[str, DataFrame]) -> DataFrame:
+    """Run report ``name`` as Spark SQL over the gold tables, registered as temporary views.
+
+    The statement is the report's SQL text (``plans/sql/<name>.sql``), the
+    same one the tests run in DuckDB.
+    """
+    from plenary.plans import reference_sql
+
+    for view in REPORT_SOURCES[name]:
+        gold[view].createOrReplaceTempView(view)
+    return spark.sql(reference_sql.statement(name))

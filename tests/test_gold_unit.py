@@ -203,3 +203,16 @@ def test_hot_key_gets_buckets_by_its_size(spark):
     left = spark.createDataFrame([(1, 0), (1, 1), (2, 2)], "k bigint, l bigint")
     joined = salted_inner_join(left, right, "k", ["r"], rows_per_bucket=1000)
     assert joined.count() == 2 * 10000 + 1
+
+
+@pytest.mark.parametrize("name", ["report_diverse_caucuses", "report_top_attendance", "report_cohesive_caucuses",
+                                  "report_top_suppliers", "report_top_outliers", "report_inquiries",
+                                  "report_most_engaged", "report_most_absent", "report_table_counts"])
+def test_reports_run_as_spark_sql(spark, sf_dir, name):
+    from plenary import jobs
+    from plenary.plans.reports import REPORT_SOURCES, sql_report
+
+    gold = {view: getattr(jobs, view)(spark, sf_dir) for view in REPORT_SOURCES[name]}
+    via_sql = [tuple(r) for r in sql_report(spark, name, gold).collect()]
+    via_df = [tuple(r) for r in getattr(jobs, name)(spark, sf_dir).collect()]
+    assert via_sql == via_df
