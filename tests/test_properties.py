@@ -73,3 +73,17 @@ def test_engagement_within_unit_interval(spark, attended, voted):
     for r in rows:
         assert 0.0 <= r.engajamento <= 1.0 and 0.0 < r.percentil <= 1.0
     assert abs(sum(r.percentil for r in rows) - 3.0) < 1e-9  # mean rank over n sums to (n + 1) / 2
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 3)), st.integers(0, 50)), min_size=0, max_size=40),
+       st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 3)), st.integers(0, 50)), min_size=0, max_size=40),
+       st.integers(1, 5))
+def test_salted_join_equals_plain_join(spark, left_rows, right_rows, per_bucket):
+    from plenary.operators.skew import salted_inner_join
+
+    left = spark.createDataFrame(left_rows, "k bigint, l bigint")
+    right = spark.createDataFrame(right_rows, "k bigint, r bigint")
+    plain = sorted((k, a, b) for k, a in left_rows for k2, b in right_rows if k is not None and k == k2)
+    salted = sorted(tuple(r) for r in salted_inner_join(left, right, "k", ["r"], per_bucket).select("k", "l", "r").collect())
+    assert salted == plain
