@@ -71,6 +71,9 @@ def test_jsonl_sink_round_trip(spark, sf_dir, tmp_path):
     assert out.rows == votes.count()
     back = spark.read.schema(votes.schema).json(target)
     assert back.exceptAll(votes).count() == 0 and votes.exceptAll(back).count() == 0
+    text = "\n".join(r.value for r in spark.read.text(target).collect())
+    assert "Não" in text and "\\u00" not in text          # non-ASCII written as is
+    assert '":null' in text                                   # null fields written, not dropped
 
 
 def test_parquet_sink_and_overwrite(spark, sf_dir, tmp_path):
