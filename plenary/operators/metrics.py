@@ -108,22 +108,49 @@ def minmax_scaled(c: str, lo: Column, hi: Column) -> Column:
     )
 
 
-def average_rank_percentile(df: DataFrame, score: str, out: str = "percentil") -> DataFrame:
+# Value buckets used to rank distinct scores in parallel; bounds the offset table.
+RANK_BUCKETS = 1024
+
+
+def average_rank_percentile(
+    df: DataFrame, score: str, out: str = "percentil", buckets: int = RANK_BUCKETS
+) -> DataFrame:
     """Mean 1-based ascending rank of ``score`` divided by the row count.
 
     Tied scores share their mean rank. Ranking runs over the distinct scores
-    (one row each, with their multiplicity), not over every row, and the
-    result is joined back on the score value.
+    (one row each, with their multiplicity), spread over ``buckets`` ordered
+    value ranges: each range ranks its own scores, and a table of at most
+    ``buckets`` rows gives how many rows lie in the ranges below. That table
+    is the only thing broadcast, and its size is fixed by ``buckets``.
     """
     freq = df.groupBy(score).agg(F.count(F.lit(1)).alias("__k"))
-    total = F.sum("__k").over(Window.partitionBy())
-    below = F.sum("__k").over(
-        Window.orderBy(F.col(score).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    bounds = freq.agg(F.struct(F.min(score).alias("lo"), F.max(score).alias("hi"), F.sum("__k").alias("n"))).scalar()
+    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
+    width = (hi - lo).cast("double")
+    bucket = F.when(width > 0, F.floor((F.col(score) - lo).cast("double") / width * (buckets - 1))).otherwise(0)
+    binned = freq.withColumn("__b", bucket.cast("int"))
+    per_bucket = binned.groupBy("__b").agg(F.sum("__k").alias("__bk"))
+    offsets = per_bucket.select(
+        "__b",
+        F.coalesce(
+            F.sum("__bk").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__before_bucket"),
     )
-    ranked = freq.select(
-        score,
-        (
-            (F.coalesce(below, F.lit(0)) + (F.col("__k") + 1) / 2.0) / total.cast("double")
-        ).alias(out),
+    inside = F.coalesce(
+        F.sum("__k").over(
+            Window.partitionBy("__b").orderBy(F.col(score).asc()).rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        F.lit(0),
+    )
+    ranked = (
+        binned.withColumn("__below_in_bucket", inside)
+        .join(F.broadcast(offsets), on="__b")
+        .select(
+            score,
+            (
+                (F.col("__before_bucket") + F.col("__below_in_bucket") + (F.col("__k") + 1) / 2.0)
+                / n.cast("double")
+            ).alias(out),
+        )
     )
     return df.join(ranked, on=score, how="left")
