@@ -303,12 +303,20 @@ def ballot_cohesion(
     )
 
 
-def party_cohesion(votes: DataFrame) -> DataFrame:
+def party_cohesion(
+    votes: DataFrame, yes: tuple[str, ...] = YES_VOTES, no: tuple[str, ...] = NO_VOTES
+) -> DataFrame:
     """Mean cohesion of each party over ballots where it cast two or more yes/no votes."""
-    return mean_cohesion(ballot_cohesion(votes), "sigla_partido")
+    return mean_cohesion(ballot_cohesion(votes, yes, no), "sigla_partido")
 
 
-def caucus_cohesion(votes: DataFrame, caucus_members: DataFrame, caucuses: DataFrame) -> DataFrame:
+def caucus_cohesion(
+    votes: DataFrame,
+    caucus_members: DataFrame,
+    caucuses: DataFrame,
+    yes: tuple[str, ...] = YES_VOTES,
+    no: tuple[str, ...] = NO_VOTES,
+) -> DataFrame:
     """Mean cohesion of each caucus, each vote counted once per caucus of its member.
 
     Only yes/no votes can change a count, so the others are dropped before the
@@ -316,11 +324,11 @@ def caucus_cohesion(votes: DataFrame, caucus_members: DataFrame, caucuses: DataF
     straight after.
     """
     yes_no = votes.filter(
-        F.col("id_votacao").isNotNull() & (is_yes("tipo_voto") | is_no("tipo_voto"))
+        F.col("id_votacao").isNotNull() & (is_yes("tipo_voto", yes) | is_no("tipo_voto", no))
     ).select("id_votacao", "id_deputado", "tipo_voto")
     bridge = caucus_members.filter(F.col("id_frente").isNotNull()).select("id_frente", "id_deputado")
     paired = salted_inner_join(yes_no, bridge, "id_deputado", spread=["id_frente"])
-    per_ballot = cohesion(paired, "id_votacao", "id_frente", "tipo_voto")
+    per_ballot = cohesion(paired, "id_votacao", "id_frente", "tipo_voto", yes, no)
     return (
         mean_cohesion(per_ballot, "id_frente")
         .join(caucuses.select("id_frente", "nome_frente"), on="id_frente", how="left")

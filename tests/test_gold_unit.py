@@ -216,3 +216,12 @@ def test_reports_run_as_spark_sql(spark, sf_dir, name):
     via_sql = [tuple(r) for r in sql_report(spark, name, gold).collect()]
     via_df = [tuple(r) for r in getattr(jobs, name)(spark, sf_dir).collect()]
     assert via_sql == via_df
+
+
+def test_vote_classes_are_parameters(spark):
+    votes = spark.createDataFrame(
+        [("1", i, t, None, None, "P", None) for i, t in enumerate(["Sim", "SIM", "Não", "Obstrução"])], VOTES)
+    strict = G.party_cohesion(votes).first()
+    assert strict.alinhamento_medio == 0.5
+    loose = G.party_cohesion(votes, yes=("Sim", "SIM"), no=("Não", "Obstrução")).first()
+    assert loose.alinhamento_medio == 0.5 and G.ballot_cohesion(votes, ("Sim", "SIM"), ("Não",)).first().total == 3
