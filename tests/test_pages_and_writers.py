@@ -146,3 +146,13 @@ def test_command_line_lists_every_job(capsys):
     main(["list"])
     listed = capsys.readouterr().out.split()
     assert listed == job_names() and "caucus_diversity" in listed and "Silver" not in listed
+
+
+def test_command_line_writes_a_job_result(spark, sf_dir, tmp_path):
+    from plenary.__main__ import main
+
+    target = str(tmp_path / "inquiries")
+    main(["job", "inquiry_audit", "--landed", sf_dir, "--write", target])
+    back = spark.read.parquet(target)
+    want = jobs.inquiry_audit(spark, sf_dir)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
