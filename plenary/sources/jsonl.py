@@ -153,7 +153,8 @@ def ingest_bronze(
 
     Malformed lines stay as corrupt rows. Each table is replaced (rows and
     schema) and its files live under ``bronze_root``. Returns
-    ``endpoint, linhas`` with the lines loaded per entity.
+    ``endpoint, linhas`` with the lines loaded per entity; a file that fails
+    to load is reported with null ``linhas`` and the others still load.
     """
     rows = []
     for entity, full in landing_files(spark, folder):
@@ -165,4 +166,5 @@ def ingest_bronze(
             rows.append((entity, n))
         except (AnalysisException, OSError) as err:
             log.warning("bronze load of %s failed: %s", entity, str(err).splitlines()[0])
+            rows.append((entity, None))
     return spark.createDataFrame(rows, "endpoint string, linhas bigint")
