@@ -61,7 +61,7 @@ def build_silver(spark: SparkSession, read_bronze: BronzeReader, silver_root: st
             silver = conform(bronze.observe(seen, F.count(F.lit(1)).alias("n")), spec)
             n_silver = write_parquet(silver, f"{silver_root}/{spec.silver}")
             return (spec.name, int(seen.get.get("n", 0)), n_silver, True)
-        except (AnalysisException, OSError) as err:
+        except Exception as err:  # a missing or failing entity is reported and skipped
             log.warning("entity %s skipped: %s", spec.name, str(err).splitlines()[0])
             return (spec.name, None, None, False)
 

@@ -17,7 +17,6 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -135,7 +134,7 @@ def landing_scan(
             stats = df.agg(F.count(F.lit(1)).alias("rows"), good.alias("good")).first()
             tables[entity] = df
             report.append((entity, int(stats["rows"]), int(stats["good"]) > 0))
-        except (AnalysisException, OSError) as err:
+        except Exception as err:  # one unreadable file must not stop the others
             log.warning("landing file %s unreadable: %s", entity, str(err).splitlines()[0])
             report.append((entity, 0, False))
     return tables, spark.createDataFrame(report, "entity string, rows bigint, ok boolean")
@@ -164,7 +163,7 @@ def ingest_bronze(
             stamped = batch_lineage(df, entity, clock)
             n = table_overwrite(spark, stamped, layer, entity, path=f"{bronze_root}/{entity}")
             rows.append((entity, n))
-        except (AnalysisException, OSError) as err:
+        except Exception as err:  # one failing file must not stop the others
             log.warning("bronze load of %s failed: %s", entity, str(err).splitlines()[0])
             rows.append((entity, None))
     return spark.createDataFrame(rows, "endpoint string, linhas bigint")
