@@ -48,3 +48,22 @@ def test_refresh_rerun_after_a_stop_gives_the_same_tables(spark, sf_dir, tmp_pat
     assert first == second
     layers = {layer for layer, _, _ in second}
     assert layers == {"bronze", "silver", "gold"} and len(second) == 10 + 10 + 23
+
+
+def test_layered_build_matches_standalone_jobs(spark, sf_dir, tmp_path):
+    from datetime import datetime, timezone
+
+    from compare import rows_key
+    from plenary.plans.refresh import build_gold, read_silver
+
+    out = str(tmp_path / "layers")
+    build_silver(spark, lambda name: spark.read.parquet(f"{sf_dir}/{name}.parquet"), f"{out}/silver").collect()
+    report = {r.tabela: r.linhas for r in build_gold(
+        spark, read_silver(spark, f"{out}/silver"), f"{out}/gold", datetime(2026, 10, 1, tzinfo=timezone.utc)).collect()}
+    assert len(report) == 23
+    for name in ("caucus_diversity", "expense_outliers", "engagement_score", "upcoming_events", "vote_absenteeism"):
+        written = spark.read.parquet(f"{out}/gold/{name}")
+        direct = getattr(jobs, name)(spark, sf_dir)
+        assert report[name] == direct.count()
+        # Means and deviations may differ in the last bits with summation order.
+        assert rows_key(written.collect()) == rows_key(direct.collect())
