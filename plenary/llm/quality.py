@@ -1,24 +1,20 @@
 """Rule-based text quality: counts and ratios against a table of thresholds.
 
-The rules are one projection of built-in expressions over whole texts, so no
-row leaves its partition and no user function takes part in them. Only the
-count of words in repeated windows, which the base check needs beside the
-rules, runs in Arrow batches: sorting windows with array functions takes
-several times as long. A null or empty text has no words and fails.
+Everything is a projection of built-in expressions over the whole text, so no
+row leaves its partition and no user function runs. A null or empty text has
+no words and fails.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plenary.llm.text import SPACES, words
+from plenary.llm.text import SPACES, bind, words
 
 #: The most frequent function words of English, German, French, Spanish and Portuguese.
 STOP_WORDS = """
@@ -55,24 +51,39 @@ RULES = (
 )
 
 
-@F.pandas_udf("long")
-def repeated_words(texts: pd.Series) -> pd.Series:
-    """Words that lie in a three-word window found twice or more in the text."""
-    return texts.map(_repeated).astype("int64")
+def repeated_words(w: Column) -> Column:
+    """Words that lie in a three-word window found twice or more.
 
+    Each window becomes one number, its hash above its position, so that
+    sorting plain numbers brings equal windows together. Neighbours count
+    once their words are equal too. The work grows with n log n for a text
+    of any length.
+    """
+    n = F.size(w)
+
+    def count(bits: Column) -> Column:
+        windows = F.transform(
+            F.sequence(F.lit(0), n - 3),
+            lambda i: F.call_function("shiftleft", F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)), bits)
+            .bitwiseOR(i.cast("long")),
+        )
+        return bind(F.sort_array(windows), lambda ordered: _covered(w, ordered, bits))
+
+    return F.when(n < 3, F.lit(0)).otherwise(bind(F.length(F.bin(n)), count))
 
-def _repeated(text: str | None) -> int:
-    w = (text or "").encode("utf-8", "surrogatepass").split()
-    windows = list(zip(w, w[1:], w[2:]))
-    if len(set(windows)) == len(windows):
-        return 0
-    times = Counter(windows)
-    covered = end = 0
-    for i, window in enumerate(windows):
-        if times[window] > 1:
-            covered += i + 3 - max(i, end)
-            end = i + 3
-    return covered
+
+def _covered(w: Column, ordered: Column, bits: Column) -> Column:
+    """Distinct word positions under the windows that equal a neighbour."""
+    def position(x: Column) -> Column:
+        return x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1).cast("int")
+
+    near = F.filter(
+        F.sequence(F.lit(0), F.size(ordered) - 1),
+        lambda k: F.call_function("shiftrightunsigned", F.get(ordered, k).bitwiseXOR(F.get(ordered, k + 1)), bits) == 0,
+    )
+    pairs = F.transform(near, lambda k: F.array(position(F.get(ordered, k)), position(F.get(ordered, k + 1))))
+    equal = F.filter(pairs, lambda p: F.slice(w, p[0] + 1, 3) == F.slice(w, p[1] + 1, 3))
+    return F.size(F.array_distinct(F.flatten(F.transform(F.flatten(equal), lambda i: F.array(i, i + 1, i + 2)))))
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -84,11 +95,12 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     t = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(t, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     return (
-        docs.withColumns({"_words": words(F.col(text)), "_lines": lines, "n_repeat_words": repeated_words(F.col(text))})
+        docs.withColumns({"_words": words(F.col(text)), "_lines": lines})
         .withColumns({
             "n_words": F.size("_words").cast("long"),
             "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
             "n_symbols": F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long"),
+            "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
             "n_lines": F.size("_lines").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long"),
