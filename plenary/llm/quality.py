@@ -28,7 +28,7 @@ os do da em um uma não na dos que com ao
 
 @dataclass(frozen=True)
 class Rule:
-    """A ratio of two measured columns that must stay within its bounds."""
+    """A ratio of two measures that must stay within its bounds."""
 
     name: str
     part: str
@@ -36,8 +36,8 @@ class Rule:
     least: float | None = None
     most: float | None = None
 
-    def passes(self) -> Column:
-        part, whole = F.col(self.part), F.greatest(F.col(self.whole), F.lit(1))
+    def passes(self, measures: Column) -> Column:
+        part, whole = measures[self.part], F.greatest(measures[self.whole], F.lit(1))
         bounds = [part >= self.least * whole] if self.least is not None else []
         bounds += [part <= self.most * whole] if self.most is not None else []
         return reduce(and_, bounds, F.lit(True))
@@ -86,39 +86,42 @@ def _covered(w: Column, ordered: Column, bits: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(F.flatten(equal), lambda i: F.array(i, i + 1, i + 2)))))
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts that the rules compare, each over the whole text.
+def measures(text: Column) -> Column:
+    """A struct of the counts that the rules compare, each over the whole text.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line of
-    the same text; ``n_symbols`` counts characters of ``[#*$%&|<>]``.
+    the same text; ``n_symbols`` counts characters of ``[#*$%&|<>]``. The text
+    is split once, whatever a query does with the struct.
     """
-    t = F.coalesce(F.col(text), F.lit(""))
+    t = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(t, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    return (
-        docs.withColumns({"_words": words(F.col(text)), "_lines": lines})
-        .withColumns({
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
-            "n_symbols": F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long"),
-            "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long"),
-        })
-        .drop("_words", "_lines")
-    )
+
+    def counts(split: Column) -> Column:
+        w, filled = split["words"], split["lines"]
+        found = {
+            "n_words": F.size(w),
+            "word_chars": F.char_length(F.array_join(w, "")),
+            "n_symbols": F.regexp_count(t, F.lit(r"[#*$%&|<>]")),
+            "n_repeat_words": repeated_words(w),
+            "n_lines": F.size(filled),
+            "n_dup_lines": F.size(filled) - F.size(F.array_distinct(filled)),
+            "n_stop_words": F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))),
+        }
+        return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
+
+    return bind(F.struct(words(text).alias("words"), lines.alias("lines")), counts)
+
+
+def base_failed(m: Column, least_words: int = 50) -> Column:
+    """Too short, or over half of the words repeated in windows."""
+    return (m["n_words"] < least_words) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
 
 
-def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES, least_words: int = 50) -> DataFrame:
-    """Add ``base_failed`` (too short, or over half of the words repeated in
-    windows) and ``kept`` (passes that and every rule of the table)."""
-    n = F.col("n_words")
-    failed = (n < least_words) | (100 * F.col("n_repeat_words") > 50 * n)
-    verdict = reduce(and_, (rule.passes() for rule in rules), F.lit(True))
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & verdict})
+def passes(m: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The base check and every rule of the table."""
+    return reduce(and_, (rule.passes(m) for rule in rules), ~base_failed(m))
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass every rule, with the columns they came with."""
-    row = docs.select(F.struct("*").alias("row")).withColumn("text", F.col(f"row.`{text}`"))
-    return judge(measure(row)).where("kept").select("row.*")
+    return docs.where(bind(measures(F.col(text)), passes))

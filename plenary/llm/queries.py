@@ -25,10 +25,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    judged = quality.judge(quality.measure(_table(spark, folder, "documents")))
-    return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "n_lines", "n_stop_words",
+    m = F.col("m")
+    measured = _table(spark, folder, "documents").select("doc_id", quality.measures(F.col("text")).alias("m"))
+    return measured.select(
+        "doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
+        quality.base_failed(m).alias("base_failed"), quality.passes(m).alias("kept"), "m.n_lines", "m.n_stop_words",
     )
 
 

@@ -51,7 +51,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     Inside a lambda function a repeated expression would run again for every
     element of the array.
     """
-    return F.get(F.transform(F.array(value), use), 0)
+    return F.get(F.transform(F.array(value), lambda x: use(x)), 0)
 
 
 def lower_ascii(text: Column) -> Column:
