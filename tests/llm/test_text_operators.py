@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from plenary.llm import decontaminate, quality, simhash
 from plenary.llm.text import word_count
@@ -25,7 +26,10 @@ def docs(spark):
 
 
 def test_quality_counts(spark, docs):
-    measured = quality.judge(quality.measure(docs.drop("n_words").withColumn("words", word_count(docs.text))))
+    m = quality.measures(docs.text)
+    measured = docs.select("text", word_count(docs.text).alias("words"), m.alias("m")).select(
+        "text", "words", "m.*", quality.base_failed(F.col("m")).alias("base_failed")
+    )
     for r in measured.collect():
         w = (r.text or "").encode().split()
         times = Counter(zip(w, w[1:], w[2:]))
