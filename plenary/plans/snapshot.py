@@ -1,22 +1,24 @@
 """A silver table kept current by merging batches, rewriting only what a batch touches.
 
-The table is Parquet partitioned by a bucket of its leading key column (the
-member for expenses). Batches arrive grouped by member, so a batch touches
-few buckets; a merge reads only those buckets (partition pruning), joins them
-with the batch on the full key (nulls equal), writes the merged buckets to a
-staging folder, and then replaces just those bucket folders with Spark's
-dynamic partition overwrite. A merge that fails before that last step leaves
-the table unchanged, and merging the same batch again gives the same table,
-so a failed or replayed merge is simply run again.
+The table is Parquet in buckets of its leading key column (the member for
+expenses). A manifest names the folder of each bucket, the number of buckets
+and the schema. A merge reads only the buckets that the batch touches, joins
+them with the batch on the full key (nulls equal), writes the merged buckets
+to a new folder, and publishes a manifest that names them in place of the old
+ones. Publishing is one rename, so a merge that stops at any moment leaves
+the table as it was, and running it again completes it. Folders that no
+manifest names any more stay for readers that began before.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET = "__bucket"
 DEFAULT_BUCKETS = 64
@@ -32,30 +34,68 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _manifest(spark: SparkSession, root: str) -> tuple[int, dict | None]:
+    """Number and content of the newest manifest; 0 and None before the first."""
+    fs, _ = _fs(spark, root)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_manifests")
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    newest = max((int(n) for n in names if n.isdigit()), default=0)
+    if not newest:
+        return 0, None
+    return newest, json.loads(spark.read.text(f"{root}/_manifests/{newest}", wholetext=True).first()[0])
+
+
+def _publish(spark: SparkSession, root: str, number: int, manifest: dict) -> None:
+    """Write manifest ``number`` under another name, then rename it."""
+    fs, _ = _fs(spark, root)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    draft = path(f"{root}/_manifests/draft-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps(manifest).encode()))
+    out.close()
+    target = path(f"{root}/_manifests/{number}")
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"another merge into {root} finished first; run this one again")
+
+
 def exists(spark: SparkSession, root: str) -> bool:
-    fs, path = _fs(spark, root)
-    return bool(fs.exists(path))
+    """True once a first write has been published."""
+    return _manifest(spark, root)[1] is not None
+
+
+def _write_buckets(spark: SparkSession, root: str, df: DataFrame) -> dict[str, str]:
+    """Write rows that carry their bucket to a new folder; returns each bucket's own folder."""
+    name = f"data-{uuid.uuid4().hex}"
+    # Few files per bucket; adaptive execution splits a bucket that is too large.
+    df.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{root}/{name}")
+    fs, _ = _fs(spark, root)
+    found = [f.getPath().getName() for f in fs.listStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}"))]
+    return {f.split("=")[1]: f"{name}/{f}" for f in found if f.startswith(f"{BUCKET}=")}
+
+
+def _read(spark: SparkSession, root: str, manifest: dict, buckets: Sequence[str]) -> DataFrame:
+    schema = StructType.fromJson(manifest["schema"])
+    folders = [f"{root}/{manifest['folders'][b]}" for b in buckets if b in manifest["folders"]]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def write_table(spark: SparkSession, root: str, df: DataFrame, key: Sequence[str],
                 buckets: int = DEFAULT_BUCKETS) -> int:
     """Create (or replace) the bucketed table under ``root``; returns rows written."""
     obs = Observation()
-    (
-        df.withColumn(BUCKET, bucket_of(key[0], buckets))
-        .observe(obs, F.count(F.lit(1)).alias("n"))
-        # Few files per bucket; adaptive execution splits a bucket that is too large.
-        .hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(root)
-    )
+    rows = df.withColumn(BUCKET, bucket_of(key[0], buckets)).observe(obs, F.count(F.lit(1)).alias("n"))
+    folders = _write_buckets(spark, root, rows)
+    number, _ = _manifest(spark, root)
+    _publish(spark, root, number + 1, {"buckets": buckets, "schema": df.schema.jsonValue(), "folders": folders})
     return int(obs.get.get("n", 0))
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current rows, without the bucket column."""
-    return spark.read.parquet(root).drop(BUCKET)
+    """The current rows."""
+    _, manifest = _manifest(spark, root)
+    if manifest is None:
+        raise ValueError(f"no table has been written under {root}")
+    return _read(spark, root, manifest, list(manifest["folders"]))
 
 
 def _differs(cols: Sequence[str]) -> Column:
@@ -93,18 +133,19 @@ def merge_batch(current: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
 
 def upsert(spark: SparkSession, root: str, batch: DataFrame, key: Sequence[str],
            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge ``batch`` into the table under ``root``; report ``acao, linhas`` (keys per action)."""
-    if not exists(spark, root):
+    """Merge ``batch`` into the table under ``root``; report ``acao, linhas`` (keys per action).
+
+    ``buckets`` counts only when this creates the table.
+    """
+    number, manifest = _manifest(spark, root)
+    if manifest is None:
         n = write_table(spark, root, batch, key, buckets)
         return spark.createDataFrame(
             [("inserted", n), ("updated", 0), ("unchanged", 0)], "acao string, linhas bigint"
         )
-    staged = batch.withColumn(BUCKET, bucket_of(key[0], buckets))
-    current = spark.read.parquet(root)
-    touched = staged.select(BUCKET).distinct()
-    # Semi-join on the partition column: only the touched bucket folders are read.
-    old = current.join(touched, on=BUCKET, how="left_semi")
-    merged = merge_batch(old, staged.select(*current.columns), key)
+    bucket = bucket_of(key[0], manifest["buckets"])
+    touched = [str(r[0]) for r in batch.select(bucket).distinct().collect()]
+    merged = merge_batch(_read(spark, root, manifest, touched), batch, key)
     obs = Observation()
     counted = merged.observe(
         obs,
@@ -112,18 +153,9 @@ def upsert(spark: SparkSession, root: str, batch: DataFrame, key: Sequence[str],
         F.count_if(F.col("__acao") == "updated").alias("updated"),
         F.count_if(F.col("__acao") == "unchanged").alias("unchanged"),
     ).drop("__acao")
-    staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    counted.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    written = _write_buckets(spark, root, counted.withColumn(BUCKET, bucket))
+    _publish(spark, root, number + 1, {**manifest, "folders": {**manifest["folders"], **written}})
     got = obs.get
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(root)
-    )
-    fs, _ = _fs(spark, staging)
-    fs.delete(spark._jvm.org.apache.hadoop.fs.Path(staging), True)
     return spark.createDataFrame(
         [(a, int(got.get(a, 0))) for a in ("inserted", "updated", "unchanged")],
         "acao string, linhas bigint",

@@ -37,6 +37,8 @@ def start_expense_stream(
 ) -> StreamingQuery:
     """Start the stream from ``landing_dir`` into the snapshot under ``snapshot_root``.
 
+    ``file_glob`` names landed files or folders of part files in ``landing_dir``.
+
     The state holds one row per key. ``rocksdb_state`` keeps it in RocksDB
     (off-heap, spilled to local disk and checkpointed incrementally) for key
     counts that do not fit executor memory; it must stay the same across
@@ -47,13 +49,10 @@ def start_expense_stream(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
-    reader = (
-        spark.readStream.schema(E.EXPENSES.bronze_schema)
-        .option("pathGlobFilter", file_glob)
-    )
+    reader = spark.readStream.schema(E.EXPENSES.bronze_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    updates = expense_updates(reader.parquet(landing_dir))
+    updates = expense_updates(reader.parquet(f"{landing_dir}/{file_glob}"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         snapshot.upsert(batch.sparkSession, snapshot_root, batch, E.EXPENSES.key)

@@ -1,0 +1,41 @@
+"""Merges that stop midway, and tables that remember their bucket count."""
+
+import pytest
+
+from plenary.plans import snapshot
+
+SCHEMA = "id long, code string, value int"
+
+
+def _rows(spark, root):
+    return sorted(tuple(r) for r in snapshot.read_table(spark, root).collect())
+
+
+@pytest.mark.parametrize("first_write", [True, False])
+def test_stop_before_publishing_changes_nothing_and_a_rerun_completes(spark, tmp_path, monkeypatch, first_write):
+    root = f"{tmp_path}/table"
+    old = [] if first_write else [(i, "a", i) for i in range(30)]
+    if old:
+        snapshot.write_table(spark, root, spark.createDataFrame(old, SCHEMA), ["id", "code"], buckets=8)
+    batch = spark.createDataFrame([(3, "a", 99), (40, None, 1)], SCHEMA)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(snapshot, "_publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            snapshot.upsert(spark, root, batch, ["id", "code"])
+    assert snapshot.exists(spark, root) != first_write
+    assert first_write or _rows(spark, root) == old
+    snapshot.upsert(spark, root, batch, ["id", "code"])
+    assert _rows(spark, root) == sorted([r for r in old if r[0] != 3] + [(3, "a", 99), (40, None, 1)])
+
+
+def test_bucket_count_of_the_table_holds(spark, tmp_path):
+    root = f"{tmp_path}/table"
+    snapshot.write_table(spark, root, spark.createDataFrame([(i, "a", 0) for i in range(50)], SCHEMA), ["id", "code"], buckets=4)
+    counts = {r.acao: r.linhas for r in snapshot.upsert(
+        spark, root, spark.createDataFrame([(i, "a", 1) for i in range(60)], SCHEMA), ["id", "code"], buckets=64).collect()}
+    assert counts == {"inserted": 10, "updated": 50, "unchanged": 0}
+    assert _rows(spark, root) == [(i, "a", 1) for i in range(60)]

@@ -43,3 +43,10 @@ def test_restart_and_late_records(spark, tmp_path):
     got = {(r.id_deputado, r.cod_documento): r.valor_liquido for r in rows}
     assert got == {(1, "a"): D(11), (2, None): D(7), (3, "c"): D(1)}
     assert len(rows) == 3
+
+
+def test_folder_of_part_files_is_read_whole(spark, tmp_path):
+    rows = [_row(m, "a", m, "2026-10-05T00:00:00+00:00") for m in range(40)]
+    spark.createDataFrame(rows, E.EXPENSES.bronze_schema).repartition(4).write.parquet(f"{tmp_path}/landing/deputado_despesas.parquet")
+    start_expense_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    assert current_expenses(spark, f"{tmp_path}/table").count() == 40
