@@ -335,8 +335,10 @@ def report_bronze_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def silver_expectations(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Summary of every silver table, with a warning for each that names unknown members."""
     s = Silver(spark, landed_dir)
-    return quality.silver_expectations({spec.silver: s.table(spec) for spec in E.ALL})
+    summary = quality.silver_expectations({spec.silver: s.table(spec) for spec in E.ALL})
+    return spark.createDataFrame(quality.enforce(summary), summary.schema)
 
 
 # ----------------------------------------------------------- column operators
@@ -419,8 +421,12 @@ def record_lineage(spark: SparkSession, landed_dir: str) -> DataFrame:
     return P.record_lineage(P.envelope_records(pages), pages, LINEAGE_CLOCK)
 
 
+# Parents that one collection run fetches children for, per child endpoint.
+RUN_CAPS = {"frente_membros": 30, "deputado_despesas": 20, "evento_deputados": 10, "votacao_votos": 40}
+
+
 def fanout_parent_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return fanout.fanout_parent_keys(read_all_landed(spark, landed_dir))
+    return fanout.fanout_parent_keys(read_all_landed(spark, landed_dir), RUN_CAPS)
 
 
 # Run year of the default request plan.
@@ -428,7 +434,7 @@ RUN_YEAR = 2026
 
 
 def fanout_requests(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return fanout.fanout_requests(fanout.fanout_parent_keys(read_all_landed(spark, landed_dir)), RUN_YEAR)
+    return fanout.fanout_requests(fanout_parent_keys(spark, landed_dir), RUN_YEAR)
 
 
 # ------------------------------------------------------------ writing jobs

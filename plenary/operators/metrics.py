@@ -125,10 +125,10 @@ def average_rank_percentile(
     """
     freq = df.groupBy(score).agg(F.count(F.lit(1)).alias("__k"))
     bounds = freq.agg(F.struct(F.min(score).alias("lo"), F.max(score).alias("hi"), F.sum("__k").alias("n"))).scalar()
-    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
+    lo, hi, n = (F.col("__bounds")[c] for c in ("lo", "hi", "n"))
     width = (hi - lo).cast("double")
     bucket = F.when(width > 0, F.floor((F.col(score) - lo).cast("double") / width * (buckets - 1))).otherwise(0)
-    binned = freq.withColumn("__b", bucket.cast("int"))
+    binned = freq.withColumn("__bounds", bounds).withColumn("__b", bucket.cast("int"))
     per_bucket = binned.groupBy("__b").agg(F.sum("__k").alias("__bk"))
     offsets = per_bucket.select(
         "__b",

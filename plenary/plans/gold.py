@@ -632,12 +632,12 @@ def engagement_score(
             F.max("n_votos").alias("v_hi"),
         )
     ).scalar()
-    p_lo, p_hi = bounds["p_lo"], bounds["p_hi"]
-    v_lo, v_hi = bounds["v_lo"], bounds["v_hi"]
-    scored = base.withColumns(
+    # One column holds the bounds, so the plan has their subquery once.
+    b = F.col("__bounds")
+    scored = base.withColumn("__bounds", bounds).withColumns(
         {
-            "presencas_norm": minmax_scaled("n_presencas", p_lo, p_hi),
-            "votos_norm": minmax_scaled("n_votos", v_lo, v_hi),
+            "presencas_norm": minmax_scaled("n_presencas", b["p_lo"], b["p_hi"]),
+            "votos_norm": minmax_scaled("n_votos", b["v_lo"], b["v_hi"]),
         }
     ).withColumn("engajamento", (F.col("presencas_norm") + F.col("votos_norm")) / 2.0)
     if percentile == "average":

@@ -2,9 +2,9 @@
 
 Children of the API are fetched per parent id. The parents are taken in
 landing order (ascending ingest instant), ballots only when they are roll
-calls (their description carries a tally, 'Total:'), and capped to the first
-N per child endpoint. The cap is a feature of the collector: it bounds how
-many child requests a run makes against a rate-limited source.
+calls (their description carries a tally, 'Total:'). A caller may cap them to the
+first N per child endpoint, which bounds how many child requests a run makes
+against a rate-limited source.
 """
 
 from __future__ import annotations
@@ -17,14 +17,6 @@ from pyspark.sql import functions as F
 from plenary import entities as E
 from plenary.functions.temporal import parse_instant
 
-# Default number of parents fetched per child endpoint.
-DEFAULT_CAPS = {
-    "frente_membros": 30,
-    "deputado_despesas": 20,
-    "evento_deputados": 10,
-    "votacao_votos": 40,
-}
-
 # Text that marks a roll-call ballot in its description.
 ROLL_CALL_MARK = "Total:"
 
@@ -36,12 +28,12 @@ FIRST_YEAR = 2023
 def fanout_parent_keys(
     landed: Mapping[str, DataFrame], caps: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """``endpoint, parent_pos, parent_id``: the first N parents of each child endpoint.
+    """``endpoint, parent_pos, parent_id``: the parents of each child endpoint in landing order.
 
-    Each endpoint's pick is a top-N by landing order, planned as a bounded
-    ordered take; only the N kept rows are numbered.
+    An endpoint named in ``caps`` keeps the first N, planned as a bounded
+    ordered take; only the kept rows are numbered.
     """
-    caps = {**DEFAULT_CAPS, **(caps or {})}
+    caps = caps or {}
     parts = []
     for child in CHILDREN:
         parents = landed[child.parent].filter(F.col("id").isNotNull())
@@ -50,8 +42,11 @@ def fanout_parent_keys(
         kept = parents.select(
             F.col("id").cast("string").alias("parent_id"),
             parse_instant(F.col("_audit.ingest_ts")).alias("__t"),
-        ).orderBy(F.col("__t").asc_nulls_last(), F.col("parent_id").asc()).limit(caps[child.name])
-        w = Window.orderBy(F.col("__t").asc_nulls_last(), F.col("parent_id").asc())
+        )
+        order = (F.col("__t").asc_nulls_last(), F.col("parent_id").asc())
+        if child.name in caps:
+            kept = kept.orderBy(*order).limit(caps[child.name])
+        w = Window.orderBy(*order)
         parts.append(
             kept.select(
                 F.lit(child.name).alias("endpoint"),

@@ -59,7 +59,7 @@ def test_record_lineage_and_landing(spark, pages, tmp_path):
     report = {r.endpoint: r for r in P.land_pages(spark, pages, str(tmp_path), clock).collect()}
     assert (report["frente_membros"].records, report["frente_membros"].pages_ok) == (3, 3)
     assert (report["deputados"].pages_bad, report["deputados"].pages_failed, report["deputados"].records) == (1, 1, 0)
-    back = spark.read.json(str(tmp_path / "frente_membros")).orderBy("id").collect()
+    back = spark.read.json(str(tmp_path / "frente_membros.jsonl")).orderBy("id").collect()
     assert {r._parent_id for r in back} == {77} and back[0]._audit.endpoint == "frente_membros"
 
 

@@ -34,3 +34,8 @@ def test_scans_prune_columns_and_push_filters(spark, sf_dir):
     # Nested pruning: the lineage struct is read for its ingest time only, the member struct without its URI.
     assert "_audit:struct<ingest_ts:string>" in plan and "uri" not in plan
     assert "IsNotNull(deputado_.id)" in plan
+
+
+def test_engagement_reads_each_table_a_few_times(spark, sf_dir):
+    plan = jobs.engagement_score(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("evento_deputados.parquet") < 40
