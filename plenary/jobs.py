@@ -418,7 +418,8 @@ def page_continuation(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def record_lineage(spark: SparkSession, landed_dir: str) -> DataFrame:
     pages = read_landed(spark, landed_dir, PAGES)
-    return P.record_lineage(P.envelope_records(pages), pages, LINEAGE_CLOCK)
+    # These pages list members and caucus members only, whose parents have numeric ids.
+    return P.record_lineage(pages, LINEAGE_CLOCK).withColumn("_parent_id", F.col("_parent_id").try_cast("bigint"))
 
 
 # Parents that one collection run fetches children for, per child endpoint.

@@ -54,8 +54,8 @@ def test_page_continuation(pages):
 
 def test_record_lineage_and_landing(spark, pages, tmp_path):
     clock = dt.datetime(2027, 1, 10, 3, 4, 5, 678000, tzinfo=dt.timezone.utc)
-    lin = P.record_lineage(P.envelope_records(pages), pages, clock).orderBy("request_id", "rec_pos").first()
-    assert lin._parent_id == 77 and lin._audit.ingest_ts == "2027-01-10T03:04:05.678000+00:00"
+    lin = P.record_lineage(pages, clock).orderBy("request_id", "rec_pos").first()
+    assert lin._parent_id == "77" and lin._audit.ingest_ts == "2027-01-10T03:04:05.678000+00:00"
     report = {r.endpoint: r for r in P.land_pages(spark, pages, str(tmp_path), clock).collect()}
     assert (report["frente_membros"].records, report["frente_membros"].pages_ok) == (3, 3)
     assert (report["deputados"].pages_bad, report["deputados"].pages_failed, report["deputados"].records) == (1, 1, 0)
@@ -63,6 +63,25 @@ def test_record_lineage_and_landing(spark, pages, tmp_path):
     assert {r._parent_id for r in back} == {77} and back[0]._audit.endpoint == "frente_membros"
 
 
+def test_landed_children_keep_their_parent_in_silver(spark, tmp_path):
+    # Pages made up for the test: two per child endpoint, which share one request id.
+    children = {
+        "frente_membros": ("/frentes/77/membros", {"id": 5}, 77),
+        "evento_deputados": ("/eventos/8/deputados", {"id": 5}, 8),
+        "votacao_votos": ("/votacoes/901-12/votos", {"tipoVoto": "Sim", "deputado_": {"id": 5}}, "901-12"),
+        "deputado_despesas": ("/deputados/5/despesas?ano=2024", {"codDocumento": "a", "ano": 2024}, 5),
+    }
+    rows = [(1, name, f"https://api.example/v2{path}", page, 200, None, json.dumps({"dados": [record]}), "t")
+            for name, (path, record, _) in children.items() for page in (1, 2)]
+    clock = dt.datetime(2027, 1, 10, tzinfo=dt.timezone.utc)
+    P.land_pages(spark, spark.createDataFrame(rows, PAGES), str(tmp_path), clock).collect()
+    for name, (_, _, parent) in children.items():
+        spec = E.BY_NAME[name]
+        landed = spark.read.schema(spec.bronze_schema).json(f"{tmp_path}/{name}.jsonl")
+        assert landed.count() == 2
+        assert [r[spec.key[0]] for r in conform(landed, spec).collect()] == [parent]
+
+
 def test_jsonl_sink_round_trip(spark, sf_dir, tmp_path):
     votes = spark.read.parquet(f"{sf_dir}/votacao_votos.parquet")
     target = str(tmp_path / "votes")
