@@ -151,7 +151,9 @@ def run_refresh(
     ``collect`` lands fresh bronze when given; without it the landed bronze
     is the starting point. Returns ``camada, tabela, linhas`` with the counts
     read back from the written tables; a table whose read-back count differs
-    from what was written fails the run.
+    from what was written fails the run. A landed entity that cannot be
+    conformed fails it before any gold table is touched; an entity that was
+    never landed is only reported.
     """
     if collect is not None:
         collect()
@@ -163,6 +165,9 @@ def run_refresh(
             log.warning("no landed bronze for %s", spec.name)
     silver_root, gold_root = f"{out_root}/silver", f"{out_root}/gold"
     silver_report = build_silver(spark, read_bronze, silver_root).collect()
+    landed = {name for _, name, _ in bronze_counts}
+    if failed := [r.entidade for r in silver_report if not r.ok and r.entidade in landed]:
+        raise RuntimeError(f"gold left as it was: no silver for landed {', '.join(failed)}")
     silver = read_silver(spark, silver_root)
     enforce(silver_expectations(silver))
     gold_report = build_gold(spark, silver, gold_root, as_of).collect()

@@ -8,12 +8,9 @@ then parse dates and times, so parsing runs once per surviving row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plenary import entities as E
 from plenary.entities import EntitySpec
 from plenary.functions.temporal import date_sql, timestamp_sql
 from plenary.operators.columns import lift_struct_fields, rename_columns
@@ -51,52 +48,3 @@ def conform(bronze: DataFrame, spec: EntitySpec, source_tz: str = "UTC") -> Data
 
 def _ref(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
-
-
-def silver_members(bronze: DataFrame) -> DataFrame:
-    return conform(bronze, E.MEMBERS)
-
-
-def silver_parties(bronze: DataFrame) -> DataFrame:
-    return conform(bronze, E.PARTIES)
-
-
-def silver_caucuses(bronze: DataFrame) -> DataFrame:
-    return conform(bronze, E.CAUCUSES)
-
-
-def silver_caucus_members(bronze: DataFrame) -> DataFrame:
-    return conform(bronze, E.CAUCUS_MEMBERS)
-
-
-def silver_bodies(bronze: DataFrame) -> DataFrame:
-    return conform(bronze, E.BODIES)
-
-
-def silver_events(bronze: DataFrame, source_tz: str = "UTC") -> DataFrame:
-    return conform(bronze, E.EVENTS, source_tz)
-
-
-def silver_attendance(bronze: DataFrame) -> DataFrame:
-    return conform(bronze, E.ATTENDANCE)
-
-
-def silver_ballots(bronze: DataFrame, source_tz: str = "UTC") -> DataFrame:
-    return conform(bronze, E.BALLOTS, source_tz)
-
-
-def silver_votes(bronze: DataFrame, source_tz: str = "UTC") -> DataFrame:
-    return conform(bronze, E.VOTES, source_tz)
-
-
-def silver_expenses(bronze: DataFrame, source_tz: str = "UTC") -> DataFrame:
-    return conform(bronze, E.EXPENSES, source_tz)
-
-
-def conform_all(bronze: Mapping[str, DataFrame], source_tz: str = "UTC") -> dict[str, DataFrame]:
-    """Silver tables (by silver name) for every landed entity present in ``bronze``."""
-    return {
-        spec.silver: conform(bronze[spec.name], spec, source_tz)
-        for spec in E.ALL
-        if spec.name in bronze
-    }

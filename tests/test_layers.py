@@ -50,6 +50,20 @@ def test_refresh_rerun_after_a_stop_gives_the_same_tables(spark, sf_dir, tmp_pat
     assert layers == {"bronze", "silver", "gold"} and len(second) == 10 + 10 + 23
 
 
+def test_refresh_stops_before_gold_when_a_landed_entity_fails(spark, sf_dir, tmp_path):
+    from plenary.plans.refresh import run_refresh
+
+    def read(name):
+        landed = spark.read.parquet(f"{sf_dir}/{name}.parquet")
+        # An id that cannot become a number, made up for the test.
+        return landed.selectExpr("array(id) AS id", "_audit") if name == E.BODIES.name else landed
+
+    spark.range(3).write.parquet(str(tmp_path / "gold" / "dim_body"))
+    with pytest.raises(RuntimeError, match="orgaos"):
+        run_refresh(spark, read, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "gold" / "dim_body")).count() == 3
+
+
 def test_layered_build_matches_standalone_jobs(spark, sf_dir, tmp_path):
     from datetime import datetime, timezone
 
