@@ -5,7 +5,7 @@ that some benchmark item uses. A phrase is looked up from its two rarest
 words: each of their postings, less the word's offset in the item, names a
 place where the item could start, and places on both lists are candidates.
 The postings of the item's other words, adjusted in the same way, then decide
-which stretches of the item stand there word for word.
+which stretches of the item stand there word for word, or nearly so.
 
 A document or item without words matches nothing, an item shorter than the
 window is one window, and rows that repeat a document or item id are looked
@@ -21,6 +21,8 @@ from plenary.llm.storage import broadcast_if_small, written
 from plenary.llm.text import plain_words, split_at_marks
 
 WINDOW = 10
+#: How far a word may stand from its place in the phrase and still count as near.
+SLACK = 3
 #: The posting that closes a document; its position is the document's length in words.
 END = ""
 PLACE = ["doc", "copy", "item", "start"]
@@ -88,18 +90,44 @@ def phrase_matches(index: DataFrame, items: DataFrame, window: int = WINDOW) ->
     )
 
 
-def proximity_matches(index: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = 3) -> DataFrame:
+def proximity_matches(index: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
     """Windows of an item whose words all stand in a document at most ``slack``
     positions from where the phrase would have them: rows of ``doc``,
-    ``copy``, ``item``, ``item_id`` and ``start``.
-
-    Starts from the postings of the single rarest word of each window.
+    ``copy``, ``item``, ``item_id`` and ``start``. A window that stands there
+    word for word is one of them.
+
+    The two rarest words of a window must name starts within the slack of each
+    other, so both fall into one of the overlapping bands of starts. Where they
+    do, the window's other words are looked up from the rarest. Postings are
+    joined by a bucket of their position, so that a frequent word of a long
+    text meets only those nearby.
     """
-    anchors = rarest(index, items, window, 1).select("item", "word", "at")
-    places = index.join(anchors, "word").select("doc", "copy", "item", (F.col("pos") - F.col("at")).alias("start"), F.col("at").alias("anchor"))
-    wanted = places.join(items, "item").where(F.abs(F.col("at") - F.col("anchor")) < window)
-    postings = index.select("doc", "copy", "word", F.col("pos").alias("found"))
-    met = wanted.join(postings, ["doc", "copy", "word"]).where(F.abs(F.col("found") - F.col("start") - F.col("at")) <= slack)
+    anchors = broadcast_if_small(written(rarest(index, items, window, 2), "index"))
+    band = F.floor(F.col("start") / (slack + 1))
+    starts = (
+        index.join(anchors, "word")
+        .select("doc", "copy", "item", (F.col("pos") - F.col("at")).alias("start"), F.col("at").alias("anchor"), "rank", "n")
+        .withColumn("band", F.explode(F.array(band - 1, band)))
+    )
+    shared = written(
+        starts.groupBy("doc", "copy", "item", "band")
+        .agg(F.min("anchor").alias("first"), F.max("anchor").alias("last"), F.min("n").alias("n"))
+        .where((F.col("first") < F.col("last")) | (F.col("n") == 1)).select("doc", "copy", "item", "band"),
+        "index",
+    )
+    places = starts.where("rank = 1").join(broadcast_if_small(shared), ["doc", "copy", "item", "band"], "left_semi")
+    offsets = F.sequence(F.greatest(F.lit(0), F.col("anchor") - (window - 1)), F.least(F.col("n") - 1, F.col("anchor") + (window - 1)))
+    width = 2 * slack + 1
+    due = F.col("start") + F.col("at")
+    wanted = (
+        places.select(*PLACE, "anchor", "n").distinct().withColumn("at", F.explode(offsets))
+        .join(broadcast_if_small(written(items.select("item", "item_id", "at", "word"), "index")), ["item", "at"])
+        .withColumn("bucket", F.explode(F.sequence(F.floor((due - slack) / width), F.floor((due + slack) / width))))
+    )
+    postings = index.join(shared.select("doc", "copy").distinct(), ["doc", "copy"], "left_semi").select(
+        "doc", "copy", "word", F.floor(F.col("pos") / width).alias("bucket"), F.col("pos").alias("found")
+    )
+    met = wanted.join(postings, ["doc", "copy", "word", "bucket"]).where(F.abs(F.col("found") - due) <= slack)
     at = Window.partitionBy(*PLACE, "anchor").orderBy("at")
     return (
         met.select(*PLACE, "anchor", "item_id", "n", "at").distinct()
@@ -112,25 +140,28 @@ def proximity_matches(index: DataFrame, items: DataFrame, window: int = WINDOW,
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside a
-    benchmark window) and ``item_ids``, sorted as strings."""
+    benchmark window), ``item_ids`` of these windows and ``near_ids`` of the
+    items found by proximity, which include them; both sorted as strings."""
     asked = written(item_words(items), "index")
     index = build_index(docs, asked, doc_id, text)
-    hits = phrase_matches(index, asked, window).groupBy("doc", "copy").agg(
-        F.size(F.collect_set("pos")).alias("n_hit"),
-        F.sort_array(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit("")))).alias("item_ids"),
-    )
+    ids = F.sort_array(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit(""))))
+    hits = phrase_matches(index, asked, window).groupBy("doc", "copy").agg(F.size(F.collect_set("pos")).alias("n_hit"), ids.alias("item_ids"))
+    near = proximity_matches(index, asked, window).groupBy("doc", "copy").agg(ids.alias("near_ids"))
+    none = F.array().cast("array<string>")
     return (
         index.where(F.col("word") == END)
         .select("doc", "copy", "doc_id", F.col("pos").cast("long").alias("n_words"))
-        .join(hits, ["doc", "copy"], "left")
+        .join(hits, ["doc", "copy"], "left").join(near, ["doc", "copy"], "left")
         .select("doc", "copy", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+                F.coalesce("item_ids", none).alias("item_ids"), F.coalesce("near_ids", none).alias("near_ids"))
     )
 
 
 def keep_clean(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without any benchmark window, with the columns they came with."""
-    hit = written(contamination(docs, items, window, doc_id, text).where("n_hit > 0").select("doc", "copy").distinct(), "index")
+    """The documents without any benchmark window, word for word or by proximity, with the columns they came with."""
+    asked = written(item_words(items), "index")
+    near = proximity_matches(build_index(docs, asked, doc_id, text), asked, window)
+    hit = written(near.select("doc", "copy").distinct(), "index")
     key = [F.col(f"`{doc_id}`"), F.col(f"`{text}`")]
     clean = docs.join(hit, (F.xxhash64(*key) == hit["doc"]) & (F.hash(*key) == hit["copy"]), "left_anti")
     return clean.select(docs.columns)

@@ -69,11 +69,13 @@ def chat_texts(rows: DataFrame) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of every document that lie in a ten-word passage of the benchmark."""
+    """Words of every document that lie in a ten-word passage of the benchmark, and
+    how many items have a passage there whose words stand near their places."""
     found = decontaminate.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_ids").cast("long").alias("n_near_items"),
     )
 
 

@@ -1,5 +1,6 @@
 """Quality rules, near duplicates and benchmark lookup against plain Python versions."""
 
+import random
 import re
 from collections import Counter
 
@@ -131,6 +132,46 @@ def test_words_near_each_other_match_within_the_slack(spark):
     assert {r.doc_id for r in near.collect()} == {0, 1}
 
 
+def test_passages_with_a_word_put_in_are_dropped(spark):
+    w = [f"term{i}" for i in range(15)]
+    items = spark.createDataFrame([(1, " ".join(w))], "item_id long, text string")
+    texts = [" ".join([*w[:8], "more", *w[8:]]), " ".join(w), " ".join(w[:9]), " ".join(f"{x} a b" for x in w), "the " * 3000 + " ".join(w[::-1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.item_ids, r.near_ids) for r in decontaminate.contamination(docs, items).collect()}
+    assert found == {0: ([], ["1"]), 1: (["1"], ["1"]), 2: ([], []), 3: ([], []), 4: ([], [])}
+    assert sorted(r.doc_id for r in decontaminate.keep_clean(docs, items).collect()) == [2, 3, 4]
+
+
+def _near(docs, items, window=10, slack=3):
+    """Pairs of document and item with a window whose words stand near their places, seen from its rarest word."""
+    def words(t):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
+
+    texts = {doc: words(t) for doc, t in docs}
+    times = Counter(x for w in texts.values() for x in w)
+    for item, text in items:
+        w = words(text)
+        for i in range(max(1, len(w) - window + 1)) if w else ():
+            at = range(i, min(len(w), i + window))
+            anchor = min(at, key=lambda k: (times[w[k]], k))
+            for doc, d in texts.items():
+                for start in (p - anchor for p, x in enumerate(d) if x == w[anchor]):
+                    if all(w[k] in d[max(0, start + k - slack) : max(0, start + k + slack + 1)] for k in at):
+                        yield doc, item
+
+
+def test_near_passages_match_a_plain_search(spark):
+    # Made-up texts of few words, so that windows often match nearly.
+    rng = random.Random(5)
+    items = [(i, " ".join(rng.choices("abcdefgh", k=n))) for i, n in enumerate([1, 2, 5, 10, 12, 15, 30])]
+    docs = [(i, " ".join(rng.choices("abcdefghijkl", k=rng.randrange(60)))) for i in range(60)]
+    found = decontaminate.contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    got = {(r.doc_id, int(i)) for r in found.collect() for i in r.near_ids}
+    assert got == set(_near(docs, items)) and {i for _, i in got} == {0, 1, 2, 5, 6}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
