@@ -1,4 +1,47 @@
-"""Statements and notices by which texts declare their licence."""
+"""Statements and notices by which texts declare their licence.
+
+Relatives share most of their words, so each needs its own wording with the
+clauses that tell it apart.
+"""
+
+
+def gnu(name: str, version: str) -> tuple[str, ...]:
+    """The statement and the notice of a licence of the GNU family."""
+    return (
+        f"This work is licensed under the {name}, version {version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+        f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+        "later version.",
+    )
+
+
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution.",
+)
+BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the copyright holder."
+)
+BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+BSD_AUTHOR = (
+    "The name of the author may not be used to endorse or promote products derived from this software without specific "
+    "prior written permission."
+)
+
+
+def bsd(*more: str) -> tuple[str, ...]:
+    """The BSD conditions and ``more`` of them, as a plain and as a numbered list."""
+    first, *rest = (*BSD_CONDITIONS, *more)
+    return " ".join([first, *rest]), " ".join([first, *(f"{n}. {text}" for n, text in enumerate(rest, 1))])
+
 
 #: SPDX identifier of the licence and wordings that grant it.
 LICENSES = {
@@ -15,16 +58,16 @@ LICENSES = {
         "You may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "BSD-2-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
+    "GPL-1.0": gnu("GNU General Public License", "1"),
+    "GPL-2.0": gnu("GNU General Public License", "2"),
+    "GPL-3.0": gnu("GNU General Public License", "3"),
+    "LGPL-2.0": gnu("GNU Library General Public License", "2"),
+    "LGPL-2.1": gnu("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": gnu("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": gnu("GNU Affero General Public License", "3"),
+    "BSD-2-Clause": BSD_CONDITIONS[:1],
+    "BSD-3-Clause": (*bsd(BSD_ENDORSEMENT), *bsd(BSD_AUTHOR)),
+    "BSD-4-Clause": bsd(BSD_ADVERTISING, BSD_ENDORSEMENT),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),

@@ -12,13 +12,17 @@ signatures is equal. With 16 bands of two rows this happens with probability
 1 - (1 - 0.6 ** 2) ** 16, over 0.999. Candidates count once the share of the
 template's shingles in the window, counted exactly, reaches the limit.
 
+Notices of related licences share most shingles, so one notice can reach the
+limit of several templates. Each place in a text then counts for the match
+with the most shingles, and a match that has no place of its own is dropped.
+
 A null text or one of fewer than five words has no match. Rows that repeat a
-document id are read as one document.
+document id are reported as one document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plenary.llm.license_texts import LICENSES
@@ -77,7 +81,9 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     held = written(templates(docs.sparkSession, licenses), "licenses")
     known = written(held.select("shingle").distinct(), "licenses")
     # A struct around the id, because equal structs match in joins even if they hold null.
-    found = shingles(docs.select(F.struct(F.col(doc_id).alias("id")).alias("doc"), F.col(text).alias("text")), "text")
+    # The text's hash keeps rows apart that repeat an id.
+    doc = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("copy")).alias("doc")
+    found = shingles(docs.select(doc, F.col(text).alias("text")), "text")
     found = written(found.join(broadcast_if_small(known), "shingle"), "licenses")
     lengths = broadcast_if_small(written(held.select("shingle", "length").distinct(), "licenses"))
     placed = written(
@@ -87,13 +93,19 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
         bands(placed, "doc", "length", "window").join(bands(held, "template", "length"), ["length", "band"])
         .select("doc", "length", "window", "template").distinct()
     )
-    return (
+    matches = (
         placed.join(candidates, ["doc", "length", "window"])
         .join(held, ["template", "length", "shingle"])
         .groupBy("doc", "license", "template", "window")
-        .agg((F.count_distinct("shingle") / F.min("size")).alias("containment"))
+        .agg(F.count_distinct("shingle").alias("met"), F.min("size").alias("size"), F.collect_list("pos").alias("places"))
+        .withColumn("containment", F.col("met") / F.col("size"))
         .where(F.col("containment") >= CONTAINMENT)
-        .groupBy("doc", "license")
+    )
+    rank = F.struct("met", "containment")
+    return (
+        matches.withColumn("pos", F.explode("places"))
+        .withColumn("best", F.max(rank).over(Window.partitionBy("doc", "pos")))
+        .where(rank == F.col("best"))
+        .groupBy(F.col("doc.id").alias("doc_id"), "license")
         .agg(F.max("containment").alias("containment"), F.max_by("window", F.struct("containment", -F.col("window"))).alias("first_word"))
-        .select(F.col("doc.id").alias("doc_id"), "license", "containment", "first_word")
     )

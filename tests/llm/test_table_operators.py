@@ -97,3 +97,30 @@ def test_licenses_found_whole_edited_and_between_other_words(spark):
     assert sorted(((r.doc_id, r.license) for r in rows), key=str) == sorted(
         [(1, "MIT"), (2, "MIT"), (3, "MIT"), (8, "Apache-2.0"), (8, "MIT"), (None, "CC-BY-SA-4.0")], key=str
     )
+
+
+def test_related_licenses_are_told_apart(spark):
+    gnu = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+        "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met:\n{}Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.\n{}Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution.\n"
+    )
+    names = "{}Neither the name of {} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    gpl2, gpl3 = gnu.format("program", "General Public", "2"), gnu.format("program", "General Public", "3")
+    docs = [
+        (gpl2, ["GPL-2.0"]), (gpl3, ["GPL-3.0"]), (f"{gpl2}\n{gpl3}", ["GPL-2.0", "GPL-3.0"]),
+        (gnu.format("library", "Lesser General Public", "2.1"), ["LGPL-2.1"]), (gnu.format("library", "Lesser General Public", "3"), ["LGPL-3.0"]),
+        (gnu.format("program", "Affero General Public", "3"), ["AGPL-3.0"]),
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        (bsd.format("1. ", "2. "), ["BSD-2-Clause"]), (bsd.format("* ", "* ") + names.format("* ", "the University"), ["BSD-3-Clause"]),
+        (bsd.format("1. ", "2. ") + names.format("3. ", "the copyright holder"), ["BSD-3-Clause"]),
+    ]
+    found = defaultdict(list)
+    for r in licenses.find_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(docs)], "doc_id long, text string")).collect():
+        found[r.doc_id].append(r.license)
+    assert {i: sorted(found[i]) for i in range(len(docs))} == {i: wanted for i, (_, wanted) in enumerate(docs)}
