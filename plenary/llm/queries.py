@@ -6,12 +6,16 @@ over all rows of its table.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenary.llm import chat, decontaminate, language, licenses, main_text, mixing, quality, sharding, simhash, warc
+from plenary.llm import chat, decontaminate, language, licenses, main_text, manifest, mixing, negatives, quality, sharding, simhash, token_files, warc
 from plenary.llm.storage import written
 from plenary.llm.text import word_count
+from plenary.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,3 +119,36 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that documents declare."""
     return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
+    """Write every document's token ids and read the files back: place, number and
+    checksum of its ids. The tokenizer lies in the folder that TOKENIZER_DIR names."""
+    path = run_folder(spark, "tokens")
+    settings = Path(os.environ["TOKENIZER_DIR"], tokenizer).read_text("utf-8")
+    token_files.write_tokens(_table(spark, folder, "documents"), settings, path)
+    return token_files.read_tokens(spark.read.parquet(path)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def checked_documents(docs: DataFrame) -> DataFrame:
+    """Manifest of documents, and whether each row as found later still belongs to it.
+
+    ``found`` is a struct with the document's columns as they are now; the
+    other columns are those that the manifest was made of.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaves = docs.select(
+        "doc_id", "lang", manifest.leaf(*map(F.col, fields)).alias("leaf"), manifest.leaf(*(F.col("found")[f] for f in fields)).alias("now")
+    )
+    hexed = manifest.text_of
+    return manifest.build(leaves, "lang", "doc_id").withColumn("folded_root", manifest.folded(F.col("now"), F.col("proof"))).select(
+        "doc_id", hexed(F.col("leaf")).alias("leaf"), hexed(F.col("subroot")).alias("subroot"), hexed(F.col("root")).alias("root"),
+        hexed(manifest.proof_digest(F.col("proof"))).alias("proof_sha256"), hexed(F.col("folded_root")).alias("folded_root"),
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for one vector in a hundred of ``vec_id``, ``label`` and ``embedding``."""
+    rows = vectors.select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    return negatives.hard_negatives(rows, anchor=F.col("id") % 100 == 0)
