@@ -127,9 +127,17 @@ def test_words_near_each_other_match_within_the_slack(spark):
     items = decontaminate.item_words(spark.createDataFrame([(1, "red green blue white black")], "item_id long, text string"))
     texts = ["red green blue white black", "red x green blue white black", "red x x x x green blue white black", "red green"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    index = decontaminate.build_index(docs, items)
-    near = decontaminate.proximity_matches(index, items, slack=1).join(index.select("doc", "doc_id").distinct(), "doc")
-    assert {r.doc_id for r in near.collect()} == {0, 1}
+    index, found = decontaminate.matches(docs, items, slack=1)
+    near = found.where("near").join(index.select("doc", "doc_id").distinct(), "doc")
+    assert {(r.doc_id, tuple(r.exact)) for r in near.collect()} == {(0, (0, 1, 2, 3, 4)), (1, ())}
+
+
+def test_short_items_do_not_drop_documents(spark):
+    texts = ["yes it is", "one two three four five six seven eight", "one two three four more five six seven eight", "no"]
+    docs = spark.createDataFrame([(i, t, "u") for i, t in enumerate(texts)], "doc_id long, text string, `meta.url` string")
+    items = spark.createDataFrame([(1, "yes"), (2, "One two, three four five six seven eight")], "item_id long, text string")
+    kept = decontaminate.keep_clean(docs, items)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
 
 
 def test_passages_with_a_word_put_in_are_dropped(spark):
