@@ -2,7 +2,8 @@
 
 The layout of a record is recognised by the hash of the nested field paths
 that it fills; each known hash stands for a declared way to list the turns.
-Other columns do not count, so they may have any name but those.
+A null field, an empty list and an empty ``input`` are not filled, and other columns do not count.
+A record that fills several layouts has the turns of the first in ``LAYOUTS``.
 
 In the training text a turn reads ``<|im_start|>role<|im_sep|>text<|im_end|>``.
 Only marks start with ``<|``: inside roles and texts a backslash goes between
@@ -42,8 +43,8 @@ def _turn(role: Column, text: Column) -> Column:
 LAYOUTS = {
     ("messages[].content", "messages[].role"): _listed("messages", "role", "content"),
     ("conversations[].from", "conversations[].value"): _listed("conversations", "from", "value"),
-    ("instruction", "output"): _said(("user", "instruction"), ("assistant", "output")),
     ("input", "instruction", "output"): _said(("user", "instruction"), ("user", "input"), ("assistant", "output")),
+    ("instruction", "output"): _said(("user", "instruction"), ("assistant", "output")),
     ("completion", "prompt"): _said(("user", "prompt"), ("assistant", "completion")),
     ("prompt", "response"): _said(("user", "prompt"), ("assistant", "response")),
 }
@@ -58,28 +59,23 @@ def field_paths(kind: DataType, at: str = "") -> list[str]:
     return [at]
 
 
-def fingerprint(schema: StructType) -> Column:
-    """Hash of the known field paths that a record fills."""
-    known = {p for paths in LAYOUTS for p in paths}
-    filled = [F.when(F.col(p.split("[")[0].split(".")[0]).isNotNull(), F.lit(p)) for p in sorted(known & {*field_paths(schema)})]
-    return F.xxhash64(F.concat_ws(",", *filled)) if filled else F.lit(None).cast("long")
+def fingerprint(paths: tuple[str, ...]) -> Column:
+    """Hash of those of the paths that a record fills."""
+    def filled(path: str) -> Column:
+        field = path.split("[")[0]
+        return F.size(field) > 0 if "[" in path else F.col(field) != "" if path == "input" else F.col(field).isNotNull()
+
+    return F.xxhash64(F.concat_ws(",", *(F.when(filled(p), F.lit(p)) for p in paths)))
 
 
-def canonical_turns(records: DataFrame) -> DataFrame:
-    """Add ``turns``, an array of role and text, to records of any mix of layouts."""
-    there = {*field_paths(records.schema)}
-    turns = F.lit(None)
-    for paths, listed in LAYOUTS.items():
+def turns(schema: StructType) -> Column:
+    """The turns of records of any mix of layouts, an array of role and text."""
+    there, found = {*field_paths(schema)}, F.array().cast("array<struct<role:string,text:string>>")
+    for paths, listed in reversed(LAYOUTS.items()):
         if there.issuperset(paths):
-            turns = F.when(F.col("_layout") == F.xxhash64(F.lit(",".join(paths))), listed()).otherwise(turns)
-    empty = F.array().cast("array<struct<role:string,text:string>>")
+            found = F.when(fingerprint(paths) == F.xxhash64(F.lit(",".join(paths))), listed()).otherwise(found)
     names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
-    return (
-        records.withColumn("_layout", fingerprint(records.schema))
-        .withColumn("turns", F.coalesce(turns, empty))
-        .withColumn("turns", F.transform("turns", lambda t: t.withField("role", F.coalesce(names[t["role"]], t["role"]))))
-        .drop("_layout")
-    )
+    return F.transform(found, lambda t: t.withField("role", F.coalesce(names[t["role"]], t["role"])))
 
 
 def gathered(rows: DataFrame) -> DataFrame:
@@ -101,7 +97,7 @@ def formatted(records: DataFrame) -> DataFrame:
             _piece(F.lit(END)),
         )
 
-    return canonical_turns(records).withColumn("segments", F.flatten(F.transform("turns", pieces))).drop("turns")
+    return records.withColumn("segments", F.flatten(F.transform(turns(records.schema), pieces)))
 
 
 def read_back(records: DataFrame) -> DataFrame:

@@ -1,17 +1,25 @@
-"""A page's block elements and text runs as a tree of arrays."""
+"""A page's block elements and text runs as a tree of arrays.
+
+Broken markup is read much as browsers do, in time that grows in proportion to the page.
+"""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
-TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.S
-)
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+#: Characters in which a tag's quotes must pair up; otherwise it ends at the first ``>``.
+TAG_LENGTH = 4096
+#: Open elements at most; what lies deeper belongs to the deepest of them.
+DEPTH = 512
 ATTRIBUTE = re.compile(r"""(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-#: Elements whose content is no text of the page.
-SKIPPED = {"script", "style", "template", "noscript", "svg", "iframe", "object", "textarea", "select", "button", "title", "canvas"}
+#: Elements that hold text up to their end tag, whatever it looks like. None of it is text of the page.
+RAW = {"script", "style", "textarea", "title"}
+#: Elements that hold no text of the page, unless they are never closed.
+HIDDEN = {"template", "noscript", "svg", "iframe", "object", "select", "button", "canvas"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input", "ins",
@@ -46,8 +54,32 @@ class Tree:
         return len(self.parent) - 1
 
 
+def tag_at(html: str, at: int) -> tuple[str, str, str, int]:
+    """What the ``<`` at this place begins: slash, tag name (empty if no element), attributes, and where it ends."""
+    if html.startswith("<!--", at):
+        end = html.find("-->", at + 4)
+        return "", "", "", end + 3 if end >= 0 else len(html)
+    if found := TAG.match(html, at, at + TAG_LENGTH):
+        return found[1], found[2].lower(), found[3], found.end()
+    kind = re.compile(r"<(?:[!?]|(/?)([a-zA-Z][^\s/>]*+))").match(html, at)
+    if not kind:
+        return "", "", "", at
+    end = html.find(">", at) + 1 or len(html) + 1
+    return kind[1] or "", (kind[2] or "").lower() if end <= len(html) else "", html[kind.end() : end - 1], min(end, len(html))
+
+
+def end_of_skipped(html: str, tag: str, at: int) -> int:
+    """Where to go on after the start tag of an element without text of the page."""
+    if tag in RAW:
+        closing = re.compile(f"</{tag}(?=[\\s/>])", re.I).search(html, at)
+        return closing.start() if closing else len(html)
+    beside = re.compile(f"<(/?){re.escape(tag)}(?=[\\s/>])", re.I).search(html, at)
+    return beside.start() if beside and beside[1] else at
+
+
 def parse(html: str) -> Tree:
     tree, opened, pieces, in_link, linked, at = Tree(), [0], [], False, 0, 0
+    tags = Counter()
 
     def end_run() -> None:
         nonlocal pieces, linked, in_link
@@ -56,45 +88,50 @@ def parse(html: str) -> Tree:
             tree.add(opened[-1], "#text", text=text, link_share=min(1.0, linked / len(text)))
         pieces, linked, in_link = [], 0, False
 
-    def close(tags: set[str], barriers: set[str]) -> None:
+    def close(wanted: set[str], barriers: set[str]) -> None:
+        if not any(tags[t] for t in wanted):
+            return
         for i in range(len(opened) - 1, 0, -1):
-            if tree.tag[opened[i]] in tags:
+            if tree.tag[opened[i]] in wanted:
+                tags.subtract(tree.tag[node] for node in opened[i:])
                 del opened[i:]
                 return
             if tree.tag[opened[i]] in barriers:
                 return
 
     while at < len(html):
-        token = TOKEN.search(html, at)
-        text = unescape(html[at : token.start() if token else len(html)])
+        start = html.find("<", at)
+        slash, tag, attributes, end = tag_at(html, start) if start >= 0 else ("", "", "", len(html))
+        if end == start:  # a plain character
+            end = start = start + 1
+        text = unescape(html[at : start if start >= 0 else end])
         pieces.append(text)
         linked += len(text) if in_link else 0
-        if not token:
-            break
-        at = token.end()
-        if not token[2]:
+        at = end
+        if not tag:
             continue
-        tag, ends = token[2].lower(), bool(token[1])
-        if tag in SKIPPED:
-            if not ends and not token[3].endswith("/"):
-                closing = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
-                at = closing.end() if closing else len(html)
+        if tag in RAW or tag in HIDDEN:
+            if not slash and not attributes.endswith("/"):
+                at = end_of_skipped(html, tag, at)
         elif tag in INLINE:
             if tag == "a":
-                in_link = not ends
+                in_link = not slash
             elif tag == "br":
                 pieces.append("\n")
         else:
             end_run()
-            if ends:
+            if slash:
                 close({tag}, set())
             else:
                 close({"p"}, BARRIERS)
                 if tag in CLOSED_BY:
                     close(CLOSED_BY[tag], BARRIERS - CLOSED_BY[tag])
                 if tag not in VOID:
-                    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(token[3])} if token[3] else {}
+                    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
                     names = " ".join(found.get(k, "") for k in ("class", "id", "role"))
-                    opened.append(tree.add(opened[-1], tag, names, main=found.get("data-main", "")))
+                    node = tree.add(opened[-1], tag, names, main=found.get("data-main", ""))
+                    if len(opened) < DEPTH:
+                        opened.append(node)
+                        tags[tag] += 1
     end_run()
     return tree

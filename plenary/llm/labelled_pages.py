@@ -26,6 +26,14 @@ LAYOUTS = (
     '<header><h2>{s}</h2><p>{s}</p></header><div class="article-content" data-main=1>{p}<table><tr><td>{s}</td><td>{s}</td></tr></table></div><aside class="sidebar"><h3>{s}</h3><p>{s}</p>{p}</aside>',
     '<div class="alert"><p>{s} {s}</p></div><main><article data-main=1><h1>{t}</h1>{p}<figure><figcaption>{s}</figcaption></figure><pre>{s}</pre></article><section class="reader-comments"><h2>{s}</h2><div><p>{s}</p></div><div>{p}</div></section></main>',
     '<article data-main=1><h1>{t}</h1><p>{s}</p></article><footer><p>{s}</p></footer>',
+    '<nav>{m}</nav><article data-main=1>{p}</article><footer>{s}</footer>',
+    '<article data-main=1><p>{s}</p><p>{s}</p></article>',
+    '<header>{s}</header><article data-main=1>{p}</article><section class="comments"><h3>{s}</h3><article class="comment"><p>{s}</p></article></section>',
+    '<nav>{m}</nav><article data-main=1><h1>{t}</h1>{p}{m}{p}</article><footer>{m}</footer>',
+    '<header>{m}</header><article data-main=1><h1>{t}</h1>{m}</article><aside>{m}</aside>',
+    '<main data-main=1><h1>{t}</h1>{m}<table><tr><td>{s}</td><td>{s}</td></tr><tr><td>{s}</td><td>{s}</td></tr></table></main><footer>{s}</footer>',
+    '<div class="nav">{m}</div><div data-main=1>{p}</div><div class="footer">{s}</div>',
+    '<div data-main=1>{p}</div>',
 )
 
 

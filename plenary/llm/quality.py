@@ -16,14 +16,28 @@ from pyspark.sql import functions as F
 
 from plenary.llm.text import SPACES, bind, words
 
-#: The most frequent function words of English, German, French, Spanish and Portuguese.
+#: The most frequent function words of English, German, French, Spanish, Portuguese, Italian, Dutch,
+#: Polish, Czech, Swedish, Danish, Finnish, Hungarian, Romanian, Turkish and Indonesian, in this order.
 STOP_WORDS = """
 the of and to in a is that for it with as was on be by at this are from or an not have has
 der die das und in zu den von mit ist des im dem ein eine auf für sich nicht als auch es an
 de la le et les des du en un une est que dans pour qui sur pas au par avec il ce plus
 el los las y se del por con no una su para al lo como más o
 os do da em um uma não na dos que com ao
+il di che è per non della sono
+het van een dat niet voor zijn
+w i na się z nie że jest
+v je se že to
+och att det som är på
+og til af ikke
+ja on ei että
+és egy hogy nem
+și să din nu
+ve bir bu için ile
+dan yang di untuk dengan ini
 """.split()
+#: Bytes a character above which a text is in another script than Latin.
+LATIN_BYTES = 1.3
 
 
 @dataclass(frozen=True)
@@ -35,18 +49,21 @@ class Rule:
     whole: str
     least: float | None = None
     most: float | None = None
+    #: Whether texts in other scripts pass without the comparison.
+    latin_only: bool = False
 
     def passes(self, measures: Column) -> Column:
         part, whole = measures[self.part], F.greatest(measures[self.whole], F.lit(1))
         bounds = [part >= self.least * whole] if self.least is not None else []
         bounds += [part <= self.most * whole] if self.most is not None else []
-        return reduce(and_, bounds, F.lit(True))
+        within = reduce(and_, bounds, F.lit(True))
+        return within | (measures["word_bytes"] > LATIN_BYTES * measures["word_chars"]) if self.latin_only else within
 
 
 RULES = (
     Rule("mean word length", "word_chars", "n_words", least=2.5, most=14),
     Rule("symbols a word", "n_symbols", "n_words", most=0.1),
-    Rule("share of stop words", "n_stop_words", "n_words", least=0.06),
+    Rule("share of stop words", "n_stop_words", "n_words", least=0.06, latin_only=True),
     Rule("share of repeated lines", "n_dup_lines", "n_lines", most=0.5),
 )
 
@@ -101,6 +118,7 @@ def measures(text: Column) -> Column:
         found = {
             "n_words": F.size(w),
             "word_chars": F.char_length(F.array_join(w, "")),
+            "word_bytes": F.octet_length(F.array_join(w, "")),
             "n_symbols": F.regexp_count(t, F.lit(r"[#*$%&|<>]")),
             "n_repeat_words": repeated_words(w),
             "n_lines": F.size(filled),

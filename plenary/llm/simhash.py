@@ -24,7 +24,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plenary.llm.components import components
@@ -83,7 +83,7 @@ def links(prints: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (hex) and ``component_id``,
     the smallest id among the documents it is linked to, itself included."""
-    prints = written(docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle_words).alias("fp")), "simhash")
+    prints = written(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), fingerprints(F.col(f"`{text}`"), shingle_words).alias("fp")), "simhash")
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     roots = components(links(distinct)).select(F.col("node").alias("fp"), "root")
     rooted = written(distinct.join(roots, "fp", "left").where("n > 1 or root is not null").select(
@@ -102,12 +102,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3) -> DataFrame:
     """The documents without those that link to a document of a smaller id.
 
-    Of rows that share an id, one stays; rows without an id all stay.
+    Different texts that share an id are told apart by their fingerprints. Of
+    rows that share both, one stays; rows without an id all stay.
     """
+    key, content = F.col(f"`{doc_id}`"), F.col(f"`{text}`")
     groups = written(near_duplicates(docs, doc_id, text, shingle_words), "simhash")
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    kept = docs.join(copies, doc_id, "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    print_of = F.conv("fingerprint", 16, -10).cast("long")
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"), print_of.alias("_print")).distinct()
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
-        return kept
-    return kept.where(F.col(doc_id).isNotNull()).dropDuplicates([doc_id]).union(kept.where(F.col(doc_id).isNull()))
+        return docs.join(copies, key == F.col("_copy"), "left_anti")
+    marked = docs.withColumn("_fp", fingerprints(content, shingle_words))
+    kept = marked.join(copies, (key == F.col("_copy")) & (F.col("_fp") == F.col("_print")), "left_anti")
+    same = Window.partitionBy(key, "_fp").orderBy(content)
+    first = kept.where(key.isNotNull()).withColumn("_rank", F.row_number().over(same)).where("_rank = 1").drop("_rank")
+    return first.union(kept.where(key.isNull())).drop("_fp")

@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plenary.llm.grammar import Block, compress, expand
+from plenary.llm.storage import broadcast_if_small, written
 from plenary.llm.token_ids import Encoder
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 #: Texts that are encoded at a time.
-TEXTS = 512
+TEXTS = 256
 BINARY = ("symbols", "left", "right", "lengths")
 LAYOUT = (
     "part int, number int, doc_ids array<{id}>, sizes array<long>, ends array<long>, base long, "
@@ -88,7 +89,7 @@ def read_tokens(files: DataFrame) -> DataFrame:
     """One row per document of the files: ``doc_id``, ``start`` (tokens of all
     documents before it), ``n_tokens`` and ``ids``, its ids with 32 bits each."""
     size = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
-    sized = files.select("part", "number", size.alias("size"))
+    sized = written(files.select("part", "number", size.alias("size")), "tokens")
     # One row for each task that wrote, so a single task can add them up.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sized.groupBy("part").agg(F.sum("size").alias("size")).select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
@@ -112,4 +113,6 @@ def read_tokens(files: DataFrame) -> DataFrame:
                 })
 
     kind = files.schema["doc_ids"].dataType.elementType.simpleString()
+    # One narrow row for each block; joined by broadcast, so that the blocks themselves stay where they are read.
+    starts = broadcast_if_small(written(starts, "tokens"))
     return files.join(starts, ["part", "number"]).mapInArrow(documents, f"doc_id {kind}, start long, n_tokens long, ids binary")

@@ -22,7 +22,7 @@ PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\W\d_])|.+?(?:(?<=\S)(?= )|
 #: Characters of a text that are cut into pieces at a time.
 STRETCH = 1 << 20
 #: Pieces whose ids are kept; when there are more, all are forgotten.
-KEPT = 500_000
+KEPT = 250_000
 
 
 def splits_at_words(spec: dict) -> bool:

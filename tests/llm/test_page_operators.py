@@ -1,5 +1,7 @@
 """Page text, archives and languages on made-up rows."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -90,3 +92,21 @@ def test_best_path_matches_all_labellings():
 def test_no_labels(spark):
     model = language.train(spark.createDataFrame([], "doc_id long, lang string, text string"))
     assert language.label(model, "some text") == ("und", 0.0, [])
+
+
+def test_articles_keep_their_text(weights):
+    pages = {
+        "<article><p>First paragraph is here.</p><p>Second one follows it.</p></article>": "First paragraph is here.\nSecond one follows it.",
+        "<article><h1>Links of the week</h1><ul><li><a href=/a>One thing</a></li><li><a href=/b>Other</a></li></ul></article>": "Links of the week\nOne thing\nOther",
+        "<nav><a href=/>Home</a></nav><article><p>Before it.</p><button>Open<p>Text that must stay in the page.</p></article>": "Before it.\nOpen\nText that must stay in the page.",
+        "<article><p>Some text.</p><svg><text>drawn</text></svg><p>And more of it.</p></article>": "Some text.\nAnd more of it.",
+    }
+    assert main_text.extract(list(pages), weights) == list(pages.values())
+
+
+def test_broken_pages_take_time_in_proportion():
+    # Made-up pages of about a megabyte each that never close what they open.
+    for broken in ("<a", "<div>", '<a "x>', "<!", "</script", "<button>", "<p><td><div>", "</x>"):
+        start = time.process_time()
+        tree = parse(broken * (1_000_000 // len(broken)))
+        assert time.process_time() - start < 60 and max(tree.depth) <= 513

@@ -81,11 +81,25 @@ def test_chat_layouts_are_told_apart_row_by_row(spark):
         (1, [("user", "q"), ("gpt", "a")], None, None, None, None, None), (2, None, "q", None, "a", None, None),
         (3, None, "q", "more", "a", None, None), (4, None, None, None, None, "q", "a"), (5, None, None, None, None, None, None),
     ]
-    turns = {r.id: [tuple(t) for t in r.turns] for r in chat.canonical_turns(spark.createDataFrame(rows, schema)).collect()}
+    turns = {r.id: [tuple(t) for t in r.turns] for r in spark.createDataFrame(rows, schema).transform(lambda d: d.select("id", chat.turns(d.schema).alias("turns"))).collect()}
     plain = [("user", "q"), ("assistant", "a")]
     assert turns == {1: plain, 2: plain, 3: [("user", "q"), ("user", "more"), ("assistant", "a")], 4: plain, 5: []}
 
 
+def test_records_of_two_layouts_and_with_an_empty_input_keep_their_turns(spark):
+    # Made-up records that fill several layouts, or have columns named like the result.
+    rows = [
+        (1, [("user", "q"), ("assistant", "a")], "q", None, None, None, "kept"), (2, [], "q", "a", None, None, "kept"),
+        (3, None, None, None, ("q", "", "a"), None, "kept"), (4, None, None, None, ("q", None, "a"), None, "kept"),
+    ]
+    schema = "id int, messages array<struct<role:string,content:string>>, prompt string, response string, i struct<a:string,b:string,c:string>, x int, turns string"
+    records = spark.createDataFrame(rows, schema).select("*", F.col("i.a").alias("instruction"), F.col("i.b").alias("input"), F.col("i.c").alias("output")).drop("i")
+    done = chat.formatted(records)
+    assert {r.turns for r in done.collect()} == {"kept"}
+    for r in chat.read_back(done).collect():
+        assert [tuple(t) for t in r.turns] == [("user", "q"), ("assistant", "a")], r.id
+
+
 def test_licenses_found_whole_edited_and_between_other_words(spark):
     mit = licenses.LICENSES["MIT"][2]
     other = " ".join(f"word{i}" for i in range(700))

@@ -46,8 +46,10 @@ def test_quality_counts(spark, docs):
 def test_good_text_stays_and_junk_goes(spark):
     good = "It was in the house that he had been for a long time, and she was not there. " * 2 + " ".join(f"word{i} of the" for i in range(40))
     junk = " ".join(f"TERM{i}!!" for i in range(90))
-    docs = spark.createDataFrame([(1, good, 5), (2, junk, 5), (3, None, 5)], "doc_id long, text string, kept int")
-    assert [tuple(r) for r in quality.keep_good(docs).collect()] == [(1, good, 5)]
+    # Made-up words in a script for which there are no stop words.
+    russian = " ".join("".join(chr(0x430 + (i * i + j * (i % 7 + 1)) % 32) for j in range(3 + i % 5)) for i in range(90))
+    docs = spark.createDataFrame([(1, good, 5), (2, junk, 5), (3, None, 5), (4, russian, 5)], "doc_id long, text string, kept int")
+    assert sorted(map(tuple, quality.keep_good(docs).collect())) == [(1, good, 5), (4, russian, 5)]
 
 
 def _fingerprint(text):
@@ -109,6 +111,15 @@ def _passages(docs, items, window=10):
         yield doc, len(w), len(hit), sorted(found)
 
 
+def test_a_unique_text_stays_when_its_id_also_names_a_copy(spark):
+    long = [" ".join(f"{x}{i}" for i in range(60)) for x in "uvw"]
+    rows = [(1, long[0]), (2, long[0]), (2, long[1]), (3, long[2]), (3, long[2]), (None, long[2]), (None, long[0])]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, `meta.url` string")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept.collect()) == [(0, "u"), (0, "w"), (1, "u"), (2, "v"), (3, "w")]
+
+
 def test_benchmark_passages_match_a_plain_search(spark):
     line = " ".join(f"term{i}" for i in range(14))
     items = [(1, line), (2, "of the"), (3, ""), (4, None), (10, "a a a a a a a a a a a"), (1, "other words, but the same id")]
