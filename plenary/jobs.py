@@ -18,13 +18,15 @@ from plenary.operators import columns as C
 from plenary.operators.dedup import dedup_keep_last as keep_last
 from plenary.operators.lineage import batch_lineage as stamp_batch
 from plenary.plans import gold as G
-from plenary.plans import quality, refresh, snapshot
+from plenary.plans import collection, quality, refresh, snapshot
 from plenary.plans import reports as R
 from plenary.plans import silver as S
+from plenary.plans import suppliers, votes
 from plenary.session import run_folder
 from plenary.sources import fanout, sinks
 from plenary.sources import pages as P
 from plenary.sources.landed import read_all_landed, read_landed
+from plenary.streaming import ballots as ballot_stream
 from plenary.streaming import expenses as expense_stream
 
 # Reference instant for the public calendar of upcoming events.
@@ -331,6 +333,30 @@ def report_bronze_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
     return R.report_bronze_counts(read_all_landed(spark, landed_dir))
 
 
+# ----------------------------------------------------------- votes and audits
+
+
+def member_agreement(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return votes.member_agreement(Silver(spark, landed_dir).votes)
+
+
+def party_dissent(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return votes.party_dissent(Silver(spark, landed_dir).votes)
+
+
+def reconcile_roll_calls(spark: SparkSession, landed_dir: str) -> DataFrame:
+    s = Silver(spark, landed_dir)
+    return votes.reconcile_roll_calls(s.ballots, s.votes)
+
+
+def duplicate_claims(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return suppliers.duplicate_claims(Silver(spark, landed_dir).expenses)
+
+
+def dim_supplier(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return suppliers.dim_supplier(Silver(spark, landed_dir).expenses)
+
+
 # ------------------------------------------------------- quality and history
 
 
@@ -367,21 +393,9 @@ def rename_columns(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def coerce_temporal(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Landed events with their start and end text parsed as UTC timestamps.
-
-    Only the event's scalar fields and lineage are kept; the nested body
-    list is left to the silver conformer.
-    """
-
-    events = read_landed(spark, landed_dir, E.EVENTS.name)
-    return events.select(
-        "id",
-        parse_iso_timestamp("dataHoraInicio").alias("dataHoraInicio"),
-        parse_iso_timestamp("dataHoraFim").alias("dataHoraFim"),
-        "descricaoTipo",
-        "situacao",
-        "_audit",
-    )
+    """Landed events with their start and end text parsed as UTC timestamps."""
+    starts = {name: parse_iso_timestamp(name) for name in ("dataHoraInicio", "dataHoraFim")}
+    return read_landed(spark, landed_dir, E.EVENTS.name).withColumns(starts)
 
 
 def dedup_keep_last(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -496,6 +510,11 @@ def run_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
     )
 
 
+def collect_and_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Recorded API answers to bronze, silver and gold; returns a profile of every silver column."""
+    return collection.collect_and_refresh(spark, read_landed(spark, landed_dir, "api_responses"), run_folder(spark, "collection"), UPCOMING_AS_OF)
+
+
 # Cut between the already-merged expense rows and the new batch.
 UPSERT_CUT = datetime(2027, 1, 1, tzinfo=timezone.utc)
 
@@ -518,3 +537,10 @@ def stream_expense_landing(spark: SparkSession, landed_dir: str) -> DataFrame:
     query = expense_stream.start_expense_stream(spark, landed_dir, f"{root}/expenses", f"{root}/checkpoint")
     query.awaitTermination()
     return expense_stream.current_expenses(spark, f"{root}/expenses")
+
+
+def stream_ballot_tally(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Run the vote stream over the landed files until caught up; return the tallies."""
+    root = run_folder(spark, "stream")
+    ballot_stream.start_ballot_tally(spark, landed_dir, f"{root}/tally", f"{root}/checkpoint").awaitTermination()
+    return ballot_stream.current_tally(spark, f"{root}/tally")

@@ -8,7 +8,7 @@ then parse dates and times, so parsing runs once per surviving row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenary.entities import EntitySpec
@@ -17,12 +17,20 @@ from plenary.operators.columns import lift_struct_fields, rename_columns
 from plenary.operators.dedup import dedup_keep_last, ingest_order
 
 
-def conform(bronze: DataFrame, spec: EntitySpec, source_tz: str = "UTC") -> DataFrame:
-    """Conform one landed entity to its silver table."""
+def conform(
+    bronze: DataFrame, spec: EntitySpec, source_tz: str = "UTC", order: Column | None = None, keep_undeclared: bool = False
+) -> DataFrame:
+    """Conform one landed entity to its silver table.
+
+    ``order`` decides which record of a key is the latest; by default the
+    ingest time. ``keep_undeclared`` keeps top-level fields that the spec
+    doesn't name, after the declared columns; lineage is always dropped.
+    """
     df = bronze
     if "_corrupt_record" in df.columns:
         df = df.filter(F.col("_corrupt_record").isNull())
-    order = ingest_order() if "_audit" in df.columns else F.lit(None).cast("timestamp")
+    if order is None:
+        order = ingest_order() if "_audit" in df.columns else F.lit(None).cast("timestamp")
     df = df.withColumn("__ingest", order)
     df = lift_struct_fields(df, spec.lift)
     df = rename_columns(df, spec.renames)
@@ -33,6 +41,8 @@ def conform(bronze: DataFrame, spec: EntitySpec, source_tz: str = "UTC") -> Data
         target = "STRING" if f.name in temporal else f.dataType.simpleString()
         source = _ref(f.name) if f.name in have else "NULL"
         raw.append(f"CAST({source} AS {target}) AS {_ref(f.name)}")
+    if keep_undeclared:
+        raw += [_ref(c) for c in df.columns if c not in spec.silver_schema.names and not c.startswith("_")]
     df = df.selectExpr(*raw, "__ingest")
     df = dedup_keep_last(df, spec.key, order=F.col("__ingest")).drop("__ingest")
     if not temporal:
