@@ -20,9 +20,9 @@ CUT = re.compile(r"(?<=\S)(?= )")
 #: A whole run of Latin letters with the blank before it, or all up to the next such cut.
 PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\W\d_])|.+?(?:(?<=\S)(?= )|\Z)", re.S)
 #: Characters of a text that are cut into pieces at a time.
-STRETCH = 1 << 20
+STRETCH = 1 << 18
 #: Pieces whose ids are kept; when there are more, all are forgotten.
-KEPT = 250_000
+KEPT = 150_000
 
 
 def splits_at_words(spec: dict) -> bool:
