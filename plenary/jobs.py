@@ -18,7 +18,7 @@ from plenary.operators import columns as C
 from plenary.operators.dedup import dedup_keep_last as keep_last
 from plenary.operators.lineage import batch_lineage as stamp_batch
 from plenary.plans import gold as G
-from plenary.plans import collection, quality, refresh, snapshot
+from plenary.plans import batches, collection, incremental, quality, refresh
 from plenary.plans import reports as R
 from plenary.plans import silver as S
 from plenary.plans import suppliers, votes
@@ -515,28 +515,39 @@ def collect_and_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
     return collection.collect_and_refresh(spark, read_landed(spark, landed_dir, "api_responses"), run_folder(spark, "collection"), UPCOMING_AS_OF)
 
 
-# Cut between the already-merged expense rows and the new batch.
-UPSERT_CUT = datetime(2027, 1, 1, tzinfo=timezone.utc)
+# Records landed before this instant are in the tables already; the others arrive as the new batch.
+BATCH_CUT = datetime(2027, 1, 1, tzinfo=timezone.utc)
 
 
-def upsert_silver_snapshot(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Silver expenses of rows landed before the cut, then the later batch merged in."""
+def _split_at_cut(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records landed before the cut, and all others."""
+    before = F.coalesce(parse_instant(F.col("_audit.ingest_ts")) < F.lit(BATCH_CUT).cast("timestamp"), F.lit(False))
+    return landed.filter(before), landed.filter(~before)
+
 
-    landed = read_landed(spark, landed_dir, E.EXPENSES.name)
-    t = parse_instant(F.col("_audit.ingest_ts"))
-    cut = F.lit(UPSERT_CUT).cast("timestamp")
+def upsert_silver_snapshot(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Silver expenses of records landed before the cut, then the later batch merged in; keys per action."""
+    old, new = _split_at_cut(read_landed(spark, landed_dir, E.EXPENSES.name))
     root = run_folder(spark, "expenses")
-    snapshot.write_table(spark, root, S.conform(landed.filter(t < cut), E.EXPENSES), E.EXPENSES.key)
-    return snapshot.upsert(spark, root, S.conform(landed.filter(t >= cut), E.EXPENSES), E.EXPENSES.key)
+    batches.append_batch(batches.silver_batch(old, E.EXPENSES), root, "first")
+    return batches.count_actions(batches.merge_batch(spark, new, E.EXPENSES, root, "second"))
+
+
+def incremental_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """All layers of records landed before the cut, then brought up to date; returns the feed of changed silver rows."""
+    parts = {spec.name: _split_at_cut(read_landed(spark, landed_dir, spec.name)) for spec in E.ALL}
+    root = run_folder(spark, "incremental")
+    incremental.refresh_with(spark, {name: old for name, (old, _) in parts.items()}, root, "first", UPCOMING_AS_OF)
+    return incremental.refresh_with(spark, {name: new for name, (_, new) in parts.items()}, root, "second", UPCOMING_AS_OF)
 
 
 def stream_expense_landing(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Run the expense stream over the landed files until caught up; return the snapshot."""
+    """Run the expense stream over the landed files until caught up; return the current rows."""
 
     root = run_folder(spark, "stream")
     query = expense_stream.start_expense_stream(spark, landed_dir, f"{root}/expenses", f"{root}/checkpoint")
     query.awaitTermination()
-    return expense_stream.current_expenses(spark, f"{root}/expenses")
+    return batches.current(spark, E.EXPENSES, f"{root}/expenses")
 
 
 def stream_ballot_tally(spark: SparkSession, landed_dir: str) -> DataFrame:

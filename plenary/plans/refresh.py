@@ -9,7 +9,7 @@ point, and gold never recomputes deduplication.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
@@ -116,26 +116,27 @@ def gold_tables(silver: Mapping[str, DataFrame], as_of: datetime) -> dict[str, C
 
 
 def build_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_root: str,
-               as_of: datetime | None = None) -> DataFrame:
-    """Write the 23 gold tables under ``gold_root`` and report ``tabela, linhas``.
+               as_of: datetime | None = None, only: Collection[str] = GOLD_TABLES) -> DataFrame:
+    """Write the gold tables that ``only`` names under ``gold_root`` and report ``tabela, linhas``.
 
     The atlas is written first and read back for the two tables built on it.
     """
     as_of = as_of or datetime.now(timezone.utc)
     builders = gold_tables(silver, as_of)
     counts: dict[str, int] = {}
-    counts["caucus_atlas"] = write_parquet(builders.pop("caucus_atlas")(), f"{gold_root}/caucus_atlas")
-    atlas = spark.read.parquet(f"{gold_root}/caucus_atlas")
-    builders["caucus_diversity"] = lambda: G.caucus_diversity(atlas)
-    builders["top_members_by_caucuses"] = lambda: G.top_members_by_caucuses(atlas)
+    build_atlas = builders.pop("caucus_atlas")
+    if "caucus_atlas" in only:
+        counts["caucus_atlas"] = write_parquet(build_atlas(), f"{gold_root}/caucus_atlas")
+    builders["caucus_diversity"] = lambda: G.caucus_diversity(spark.read.parquet(f"{gold_root}/caucus_atlas"))
+    builders["top_members_by_caucuses"] = lambda: G.top_members_by_caucuses(spark.read.parquet(f"{gold_root}/caucus_atlas"))
     counts.update(
         write_all(
             {name: (lambda name=name, build=build: write_parquet(build(), f"{gold_root}/{name}"))
-             for name, build in builders.items()}
+             for name, build in builders.items() if name in only}
         )
     )
     return spark.createDataFrame(
-        [(name, counts[name]) for name in GOLD_TABLES], "tabela string, linhas bigint"
+        [(name, counts[name]) for name in GOLD_TABLES if name in counts], "tabela string, linhas bigint"
     )
 
 

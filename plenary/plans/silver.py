@@ -18,13 +18,15 @@ from plenary.operators.dedup import dedup_keep_last, ingest_order
 
 
 def conform(
-    bronze: DataFrame, spec: EntitySpec, source_tz: str = "UTC", order: Column | None = None, keep_undeclared: bool = False
+    bronze: DataFrame, spec: EntitySpec, source_tz: str = "UTC", order: Column | None = None, keep_undeclared: bool = False,
+    ingest_as: str | None = None,
 ) -> DataFrame:
     """Conform one landed entity to its silver table.
 
     ``order`` decides which record of a key is the latest; by default the
     ingest time. ``keep_undeclared`` keeps top-level fields that the spec
-    doesn't name, after the declared columns; lineage is always dropped.
+    doesn't name, after the declared columns. Lineage is dropped, except that
+    ``ingest_as`` names a last column that keeps what ``order`` gave.
     """
     df = bronze
     if "_corrupt_record" in df.columns:
@@ -44,7 +46,8 @@ def conform(
     if keep_undeclared:
         raw += [_ref(c) for c in df.columns if c not in spec.silver_schema.names and not c.startswith("_")]
     df = df.selectExpr(*raw, "__ingest")
-    df = dedup_keep_last(df, spec.key, order=F.col("__ingest")).drop("__ingest")
+    df = dedup_keep_last(df, spec.key, order=F.col("__ingest"))
+    df = df.withColumnRenamed("__ingest", ingest_as) if ingest_as else df.drop("__ingest")
     if not temporal:
         return df
     typed = [

@@ -1,73 +1,49 @@
 """Keep silver expenses current from a stream of landed expense files.
 
-The conformer's keep-latest aggregation runs as a streaming aggregation: the
-state store holds, per (member, document code), the record with the greatest
-ingest instant seen so far, so a late record with an older ingest time never
-replaces a newer one and arrival order does not matter. Each micro-batch
-emits the keys it touched (update mode) and merges them into the bucketed
-silver table, rewriting only the buckets the batch touched; merging a
-replayed batch again gives the same table. Progress and state live in the
-checkpoint folder, so a restart neither loses nor doubles records.
+The stream keeps no state: each micro-batch is conformed and appended to a
+table that is read as the latest row per key (see ``plans.batches``). So
+arrival order doesn't matter, a late record with an older ingest time never
+replaces a newer one, and a micro-batch that is replayed after a stop changes
+nothing. Progress lives in the checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plenary import entities as E
-from plenary.plans import snapshot
-from plenary.plans.silver import conform
-
-
-def expense_updates(landed_stream: DataFrame) -> DataFrame:
-    """Streaming silver expenses: the latest record per key, as a stateful aggregation."""
-    return conform(landed_stream, E.EXPENSES)
+from plenary.plans.batches import append_batch, silver_batch
 
 
 def start_expense_stream(
     spark: SparkSession,
     landing_dir: str,
-    snapshot_root: str,
+    table_root: str,
     checkpoint: str,
     file_glob: str = "deputado_despesas*",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    rocksdb_state: bool = False,
 ) -> StreamingQuery:
-    """Start the stream from ``landing_dir`` into the snapshot under ``snapshot_root``.
+    """Start the stream from ``landing_dir`` into the table under ``table_root``.
 
-    ``file_glob`` names landed files or folders of part files in ``landing_dir``.
-
-    The state holds one row per key. ``rocksdb_state`` keeps it in RocksDB
-    (off-heap, spilled to local disk and checkpointed incrementally) for key
-    counts that do not fit executor memory; it must stay the same across
-    restarts of one checkpoint.
+    ``file_glob`` names landed files or folders of part files in
+    ``landing_dir``. ``plans.batches.current`` reads the table.
     """
-    if rocksdb_state:
-        spark.conf.set(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
     reader = spark.readStream.schema(E.EXPENSES.bronze_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    updates = expense_updates(reader.parquet(f"{landing_dir}/{file_glob}"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        snapshot.upsert(batch.sparkSession, snapshot_root, batch, E.EXPENSES.key)
+    def append(landed: DataFrame, batch_id: int) -> None:
+        # A name of its own, because a new checkpoint counts from zero again.
+        append_batch(silver_batch(landed, E.EXPENSES), table_root, f"{batch_id}-{uuid.uuid4().hex[:12]}")
 
     writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
+        reader.parquet(f"{landing_dir}/{file_glob}")
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def current_expenses(spark: SparkSession, snapshot_root: str) -> DataFrame:
-    """The merged table, or an empty silver expense table before the first batch."""
-    if not snapshot.exists(spark, snapshot_root):
-        return spark.createDataFrame([], E.EXPENSES.silver_schema)
-    return snapshot.read_table(spark, snapshot_root).select(*E.EXPENSES.silver_schema.fieldNames())

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from plenary import entities as E
 from plenary import jobs
-from plenary.plans import snapshot
 from plenary.plans.silver import conform
 from plenary.sources import pages as P
 from plenary.sources.sinks import jsonl_sink, parquet_sink, table_overwrite
@@ -107,25 +106,6 @@ def test_parquet_sink_and_overwrite(spark, sf_dir, tmp_path):
     assert spark.table("silver_t.x").columns == s.expenses.columns
 
 
-def test_upsert_then_equals_full_silver(spark, sf_dir, tmp_path):
-    landed = spark.read.parquet(f"{sf_dir}/deputado_despesas.parquet")
-    t = F.col("_audit.ingest_ts").try_cast("timestamp")
-    cut = F.lit(dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)).cast("timestamp")
-    root = str(tmp_path / "snap")
-    snapshot.write_table(spark, root, conform(landed.filter(t < cut), E.EXPENSES), E.EXPENSES.key, buckets=16)
-    batch = conform(landed.filter(t >= cut), E.EXPENSES)
-    counts = {r.acao: r.linhas for r in snapshot.upsert(spark, root, batch, E.EXPENSES.key, buckets=16).collect()}
-    full = conform(landed, E.EXPENSES)
-    merged = snapshot.read_table(spark, root).select(*full.columns)
-    assert merged.count() == full.count()
-    assert merged.exceptAll(full).count() == 0
-    assert sum(counts.values()) == batch.count() and counts["inserted"] + counts["updated"] > 0
-    # Merging the same batch again changes nothing.
-    again = {r.acao: r.linhas for r in snapshot.upsert(spark, root, batch, E.EXPENSES.key, buckets=16).collect()}
-    assert again == {"inserted": 0, "updated": 0, "unchanged": batch.count()}
-    assert snapshot.read_table(spark, root).select(*full.columns).exceptAll(full).count() == 0
-
-
 def test_stream_equals_silver(spark, sf_dir):
     out = jobs.stream_expense_landing(spark, sf_dir)
     full = jobs.silver_expenses(spark, sf_dir)
@@ -143,22 +123,6 @@ def test_table_scan_by_name_and_path_in_both_apis(spark, sf_dir, tmp_path):
         assert df.exceptAll(parties).count() == 0 and parties.exceptAll(df).count() == 0
 
 
-def test_failed_merge_leaves_table_unchanged(spark, sf_dir, tmp_path):
-    landed = spark.read.parquet(f"{sf_dir}/deputado_despesas.parquet")
-    root = str(tmp_path / "snap")
-    snapshot.write_table(spark, root, conform(landed, E.EXPENSES), E.EXPENSES.key, buckets=8)
-    before = snapshot.read_table(spark, root).collect()
-    # A batch whose evaluation fails part-way through the merge.
-    bad = conform(landed, E.EXPENSES).withColumn(
-        "valor_liquido", F.when(F.col("mes") == 6, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("valor_liquido"))
-    )
-    with pytest.raises(Exception):
-        snapshot.upsert(spark, root, bad, E.EXPENSES.key, buckets=8)
-    after = snapshot.read_table(spark, root)
-    assert after.count() == len(before)
-    assert after.exceptAll(spark.createDataFrame(before, after.schema)).count() == 0
-
-
 def test_command_line_lists_every_job(capsys):
     from plenary.__main__ import job_names, main
 

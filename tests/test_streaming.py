@@ -3,7 +3,8 @@
 from decimal import Decimal as D
 
 from plenary import entities as E
-from plenary.streaming.expenses import current_expenses, start_expense_stream
+from plenary.plans.batches import current
+from plenary.streaming.expenses import start_expense_stream
 
 
 def _write(spark, folder, name, rows):
@@ -29,7 +30,7 @@ def test_restart_and_late_records(spark, tmp_path):
         _row(2, None, 5, "2026-10-05T00:00:00+00:00"),
     ])
     start_expense_stream(spark, str(landing), snap, ckpt, file_glob="deputado_despesas*").awaitTermination()
-    first = {(r.id_deputado, r.cod_documento): r.valor_liquido for r in current_expenses(spark, snap).collect()}
+    first = {(r.id_deputado, r.cod_documento): r.valor_liquido for r in current(spark, E.EXPENSES, snap).collect()}
     assert first == {(1, "a"): D(11), (2, None): D(5)}
 
     # After a restart: a late record with an older ingest time, a newer one, and a new key.
@@ -39,7 +40,7 @@ def test_restart_and_late_records(spark, tmp_path):
         _row(3, "c", 1, "2026-10-05T00:00:00+00:00"),
     ])
     start_expense_stream(spark, str(landing), snap, ckpt, file_glob="deputado_despesas*").awaitTermination()
-    rows = current_expenses(spark, snap).collect()
+    rows = current(spark, E.EXPENSES, snap).collect()
     got = {(r.id_deputado, r.cod_documento): r.valor_liquido for r in rows}
     assert got == {(1, "a"): D(11), (2, None): D(7), (3, "c"): D(1)}
     assert len(rows) == 3
@@ -49,4 +50,4 @@ def test_folder_of_part_files_is_read_whole(spark, tmp_path):
     rows = [_row(m, "a", m, "2026-10-05T00:00:00+00:00") for m in range(40)]
     spark.createDataFrame(rows, E.EXPENSES.bronze_schema).repartition(4).write.parquet(f"{tmp_path}/landing/deputado_despesas.parquet")
     start_expense_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
-    assert current_expenses(spark, f"{tmp_path}/table").count() == 40
+    assert current(spark, E.EXPENSES, f"{tmp_path}/table").count() == 40
