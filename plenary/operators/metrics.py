@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plenary.functions.votes import NO_VOTES, YES_VOTES, is_no, is_yes
+from plenary.session import written
 
 
 def herfindahl(df: DataFrame, group: str, category: str) -> DataFrame:
@@ -77,20 +78,20 @@ def group_zscore(
 ) -> DataFrame:
     """Attach group mean, sample deviation and z-score of ``value``.
 
-    Statistics are one aggregate per group (combined map-side) joined back on
-    the group key; the join side is one row per group, which adaptive
-    execution broadcasts when it is small. Rows whose group has a null part
+    Statistics are one aggregate per group, combined map-side and written
+    first. Spark then knows their true size, one row per group, and joins
+    them without shuffling ``df`` by group. Rows whose group has a null part
     get null statistics. z is null when a term is null or the deviation is 0,
     and also when the group has fewer than ``min_group`` values, if given.
     """
     v = F.col(value).cast("double")
-    # Groups with a null part are aggregated too but never match the
-    # equi-join below; leaving them in keeps this branch identical to ``df``
-    # so Spark reuses its shuffles instead of recomputing them.
-    stats = df.groupBy(*groups).agg(
-        F.avg(v).alias("media_grupo"),
-        F.stddev_samp(v).alias("desvio_grupo"),
-        F.count(v).alias("__n"),
+    stats = written(
+        df.dropna(subset=list(groups)).groupBy(*groups).agg(
+            F.avg(v).alias("media_grupo"),
+            F.stddev_samp(v).alias("desvio_grupo"),
+            F.count(v).alias("__n"),
+        ),
+        "group-statistics",
     )
     joined = df.join(stats, on=list(groups), how="left")
     big_enough = F.lit(True) if min_group is None else F.col("__n") >= min_group
@@ -108,33 +109,32 @@ def minmax_scaled(c: str, lo: Column, hi: Column) -> Column:
     )
 
 
-# Value buckets used to rank distinct scores in parallel; bounds the offset table.
-RANK_BUCKETS = 1024
+# Ranges used to rank distinct scores in parallel; bounds the offset table.
+RANK_RANGES = 256
 
 
 def average_rank_percentile(
-    df: DataFrame, score: str, out: str = "percentil", buckets: int = RANK_BUCKETS
+    df: DataFrame, score: str, out: str = "percentil", ranges: int = RANK_RANGES
 ) -> DataFrame:
     """Mean 1-based ascending rank of ``score`` divided by the row count.
 
     Tied scores share their mean rank. Ranking runs over the distinct scores
-    (one row each, with their multiplicity), spread over ``buckets`` ordered
-    value ranges: each range ranks its own scores, and a table of at most
-    ``buckets`` rows gives how many rows lie in the ranges below. That table
-    is the only thing broadcast, and its size is fixed by ``buckets``.
+    (one row each, with their multiplicity). A quantile sketch cuts them into
+    ``ranges`` of similar numbers of scores, however the values are spread;
+    each range ranks its own scores, and a table of at most ``ranges`` rows
+    gives how many rows lie in the ranges below. That table is the only thing
+    broadcast, and its size is fixed by ``ranges``.
     """
     freq = df.groupBy(score).agg(F.count(F.lit(1)).alias("__k"))
-    bounds = freq.agg(F.struct(F.min(score).alias("lo"), F.max(score).alias("hi"), F.sum("__k").alias("n"))).scalar()
-    lo, hi, n = (F.col("__bounds")[c] for c in ("lo", "hi", "n"))
-    width = (hi - lo).cast("double")
-    bucket = F.when(width > 0, F.floor((F.col(score) - lo).cast("double") / width * (buckets - 1))).otherwise(0)
-    binned = freq.withColumn("__bounds", bounds).withColumn("__b", bucket.cast("int"))
-    per_bucket = binned.groupBy("__b").agg(F.sum("__k").alias("__bk"))
-    offsets = per_bucket.select(
+    cuts = F.percentile_approx(score, [i / ranges for i in range(1, ranges)], 100 * ranges)
+    totals = freq.agg(F.struct(cuts.alias("cuts"), F.sum("__k").alias("n"))).scalar()
+    below = F.size(F.filter(F.col("__totals")["cuts"], lambda cut: cut < F.col(score)))
+    binned = freq.withColumn("__totals", totals).withColumn("__b", F.greatest(below, F.lit(0)))
+    offsets = binned.groupBy("__b").agg(F.sum("__k").alias("__bk")).select(
         "__b",
         F.coalesce(
             F.sum("__bk").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__before_bucket"),
+        ).alias("__before_range"),
     )
     inside = F.coalesce(
         F.sum("__k").over(
@@ -143,13 +143,13 @@ def average_rank_percentile(
         F.lit(0),
     )
     ranked = (
-        binned.withColumn("__below_in_bucket", inside)
+        binned.withColumn("__below_in_range", inside)
         .join(F.broadcast(offsets), on="__b")
         .select(
             score,
             (
-                (F.col("__before_bucket") + F.col("__below_in_bucket") + (F.col("__k") + 1) / 2.0)
-                / n.cast("double")
+                (F.col("__before_range") + F.col("__below_in_range") + (F.col("__k") + 1) / 2.0)
+                / F.col("__totals")["n"].cast("double")
             ).alias(out),
         )
     )

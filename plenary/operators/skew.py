@@ -1,13 +1,14 @@
 """Inner equi-joins that stay balanced when one key is hot.
 
-A many-to-many join on a key that holds a large share of one side (a member
-who sits in most caucuses) would otherwise send that key's whole cross
-product through one task. Here the rows of ``right`` under a hot key are
-split into ``k`` buckets by a hash of a spreading column, and the rows of
-``left`` under that key are copied once per bucket. Every output row is still
-produced exactly once; only hot keys pay the copy, and ``k`` grows with the
-key's row count, so no bucket holds more than about ``rows_per_bucket``
-right-side rows of one key.
+A many-to-many join on a key that holds a large share of the rows (a member
+with many votes who sits in most caucuses) would otherwise send that key's
+whole cross product through one task. Here such a key gets a grid of cells:
+its left rows are spread over the rows of the grid and copied to every
+column, its right rows are spread over the columns and copied to every row.
+Every output row is still produced exactly once, in the cell where its two
+sides meet. Only hot keys pay the copies, and the grid grows with the key's
+row counts, so no cell joins more than about ``rows_per_bucket`` rows of one
+key with as many of the other side.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 2000
 
 
-def hot_keys(right: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """``key, __k``: keys holding more than ``rows_per_bucket`` rows, with their bucket count.
 
-    One row per hot key only, so at most rows(right) / rows_per_bucket rows.
+    One row per hot key only, so at most rows(df) / rows_per_bucket rows.
     """
     return (
-        right.filter(F.col(key).isNotNull())
+        df.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("__n"))
         .filter(F.col("__n") > rows_per_bucket)
@@ -34,6 +35,17 @@ def hot_keys(right: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_PER
     )
 
 
+def on_grid(df: DataFrame, grid: DataFrame, key: str, own: str, other: str, spread: Sequence[str]) -> DataFrame:
+    """``df`` with its cells: a hash of ``spread`` picks the index ``own``, and each row is copied to all of ``other``."""
+    size = {c: F.coalesce(F.col(f"{c}_n"), F.lit(1)) for c in (own, other)}
+    return (
+        df.join(grid, on=key, how="left")
+        .withColumn(own, F.pmod(F.xxhash64(*spread), size[own]).cast("int"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), size[other] - 1)))
+        .drop(f"{own}_n", f"{other}_n")
+    )
+
+
 def salted_inner_join(
     left: DataFrame,
     right: DataFrame,
@@ -41,21 +53,17 @@ def salted_inner_join(
     spread: Sequence[str],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """``left.join(right, key)`` with hot keys of ``right`` split into buckets.
+    """``left.join(right, key)`` with hot keys of either side split over a grid.
 
-    ``spread`` names right-side columns whose hash assigns a bucket. Rows with
-    a null key never match, as in any equi-join.
+    ``spread`` names right-side columns whose hash assigns a bucket; left rows
+    are spread by all their columns. Rows with a null key never match, as in
+    any equi-join.
     """
     left = left.filter(F.col(key).isNotNull())
     right = right.filter(F.col(key).isNotNull())
-    hot = hot_keys(right, key, rows_per_bucket)
-    r = right.join(hot, on=key, how="left").withColumn(
-        "__s",
-        F.when(F.col("__k").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col("__k")).cast("int")
-        ),
-    ).drop("__k")
-    lft = left.join(hot, on=key, how="left").withColumn(
-        "__s", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__k"), F.lit(1)) - 1))
-    ).drop("__k")
-    return lft.join(r, on=[key, "__s"], how="inner").drop("__s")
+    grid = hot_keys(left, key, rows_per_bucket).withColumnRenamed("__k", "__l_n").join(
+        hot_keys(right, key, rows_per_bucket).withColumnRenamed("__k", "__r_n"), on=key, how="full"
+    )
+    lft = on_grid(left, grid, key, "__l", "__r", left.columns)
+    rgt = on_grid(right, grid, key, "__r", "__l", spread)
+    return lft.join(rgt, on=[key, "__l", "__r"], how="inner").drop("__l", "__r")

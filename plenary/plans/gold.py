@@ -25,6 +25,7 @@ from plenary.operators.metrics import (
     minmax_scaled,
 )
 from plenary.operators.skew import salted_inner_join
+from plenary.session import written
 
 WHO = ("id_deputado", "nome", "sigla_partido", "sigla_uf")
 
@@ -320,8 +321,8 @@ def caucus_cohesion(
     """Mean cohesion of each caucus, each vote counted once per caucus of its member.
 
     Only yes/no votes can change a count, so the others are dropped before the
-    many-to-many join; the join is salted on hot members and aggregated
-    straight after.
+    many-to-many join; the join splits hot members on both sides and is
+    aggregated straight after.
     """
     yes_no = votes.filter(
         F.col("id_votacao").isNotNull() & (is_yes("tipo_voto", yes) | is_no("tipo_voto", no))
@@ -614,7 +615,8 @@ def engagement_score(
     """
     pres = attendance.groupBy("id_deputado").agg(F.count(F.lit(1)).alias("__p"))
     vots = votes.groupBy("id_deputado").agg(F.count(F.lit(1)).alias("__v"))
-    base = (
+    # The bounds, the ranks and the result all start from these counts.
+    base = written(
         _who(members)
         .join(pres, on="id_deputado", how="left")
         .join(vots, on="id_deputado", how="left")
@@ -622,7 +624,8 @@ def engagement_score(
             *WHO,
             F.coalesce("__p", F.lit(0)).cast("bigint").alias("n_presencas"),
             F.coalesce("__v", F.lit(0)).cast("bigint").alias("n_votos"),
-        )
+        ),
+        "engagement",
     )
     bounds = base.agg(
         F.struct(

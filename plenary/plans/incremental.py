@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +89,12 @@ def refresh_with(
     open_feeds = [f"{root}/changes/{n}" for n in batches.batch_names(spark, f"{root}/changes") if n not in built]
     moved = {r.tabela for r in spark.read.parquet(*open_feeds).select("tabela").distinct().collect()}
     stale = [table for table, sources in GOLD_SOURCES.items() if not built or table in DATED or sources & moved]
-    report = refresh.build_gold(spark, read_silver(spark, root), f"{root}/gold", as_of, stale)
+    # Each silver table is read by several gold tables, so its newest rows are picked once.
+    silver = {table: df.persist(StorageLevel.DISK_ONLY) for table, df in read_silver(spark, root).items()}
+    try:
+        report = refresh.build_gold(spark, silver, f"{root}/gold", as_of, stale)
+    finally:
+        for df in silver.values():
+            df.unpersist()
     write_parquet(report, f"{root}/built/{name}")
     return spark.read.parquet(f"{root}/changes/{name}")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "plenary", master: str | None = None) -> SparkSession:
@@ -49,3 +49,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/plenary-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back.
+
+    Later steps then read it instead of computing it again, and Spark plans
+    their joins by its true size.
+    """
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -5,9 +5,10 @@ import itertools
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
-from plenary.plans import gold as G
 from plenary.operators.skew import salted_inner_join
+from plenary.plans import gold as G
 
 MEMBERS = "id_deputado bigint, nome string, sigla_partido string, sigla_uf string, id_legislatura bigint, email string"
 VOTES = ("id_votacao string, id_deputado bigint, tipo_voto string, data_registro_voto timestamp, "
@@ -173,6 +174,29 @@ def test_salted_join_equals_plain_join(spark):
     assert salted == plain
 
 
+def test_key_that_is_hot_on_both_sides_spreads_over_a_grid(spark):
+    from plenary.operators.skew import hot_keys, on_grid
+
+    left = spark.createDataFrame([(1, i) for i in range(3000)] + [(2, 0)], "k bigint, l bigint")
+    grid = hot_keys(left, "k", 500).select("k", F.col("__k").alias("__l_n"), F.lit(4).alias("__r_n"))
+    cells = {(r["k"], r["__l"], r["__r"]): r["count"] for r in on_grid(left, grid, "k", "__l", "__r", ["l"]).groupBy("k", "__l", "__r").count().collect()}
+    assert len(cells) == 6 * 4 + 1 and sum(cells.values()) == 3000 * 4 + 1
+    assert max(cells.values()) < 700
+
+
+def test_percentile_ranks_scores_however_they_are_spread(spark):
+    from plenary.operators.metrics import average_rank_percentile
+
+    # Nearly all scores lie close together, a few far away, some are equal.
+    scores = [i / 1e6 for i in range(900)] + [5e-6] * 50 + [1e9, 2e9]
+    got = average_rank_percentile(spark.createDataFrame([(s,) for s in scores], "s double"), "s", ranges=16)
+    for s, p in {(r.s, r.percentil) for r in got.collect()}:
+        below, equal = sum(x < s for x in scores), scores.count(s)
+        assert abs(p - (below + (equal + 1) / 2) / len(scores)) < 1e-12
+    assert got.count() == len(scores)
+    assert average_rank_percentile(spark.createDataFrame([], "s double"), "s").count() == 0
+
+
 def test_party_history_versions(spark):
     a = "struct<ingest_ts:string,endpoint:string,source_url:string>"
     rows = [(1, "A", ("2026-10-01T00:00:00+00:00", "d", "u")), (1, "A", ("2026-10-01T00:00:00+00:00", "d", "u")),

@@ -36,6 +36,17 @@ def test_scans_prune_columns_and_push_filters(spark, sf_dir):
     assert "IsNotNull(deputado_.id)" in plan
 
 
-def test_engagement_reads_each_table_a_few_times(spark, sf_dir):
+def test_engagement_reads_counts_that_were_written_once(spark, sf_dir):
     plan = jobs.engagement_score(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("evento_deputados.parquet") < 40
+    assert "evento_deputados.parquet" not in plan and plan.count("Scan parquet") <= 10
+
+
+def test_expenses_are_not_shuffled_by_category_and_state(spark, sf_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    try:
+        df = jobs.expense_outliers(spark, sf_dir)
+        df.collect()
+        assert "hashpartitioning(tipo_despesa" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
