@@ -16,6 +16,11 @@ Notices of related licences share most shingles, so one notice can reach the
 limit of several templates. Each place in a text then counts for the match
 with the most shingles, and a match that has no place of its own is dropped.
 
+A tag such as ``SPDX-License-Identifier: MIT`` is too short for shingles, so
+the tag is repeated behind the identifier before the text is split. Then
+every shingle of a tag holds part of the identifier. In an expression with
+OR or AND each identifier counts.
+
 A null text or one of fewer than five words has no match. Rows that repeat a
 document id are reported as one document.
 """
@@ -25,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plenary.llm.license_texts import LICENSES
+from plenary.llm.license_texts import LICENSES, TAG
 from plenary.llm.storage import broadcast_if_small, written
 from plenary.llm.text import split_at_marks
 
@@ -36,6 +41,13 @@ BANDS, ROWS = 16, 2
 CLASSES = (4, 8, 16, 32, 64, 128, 256, 512)
 
 
+def close_tags(text: Column) -> Column:
+    """The text with every licence identifier of a tag between two tags."""
+    split = F.regexp_replace(text, rf"(?<={TAG}:[^\n]{{0,200}}) (?:OR|AND) ", f" {TAG}: ")
+    closed = F.regexp_replace(split, rf"{TAG}:[ \t(]*[A-Za-z0-9.+-]+", f"$0 {TAG} ")
+    return F.when(F.contains(text, F.lit(TAG)), closed).otherwise(text)
+
+
 def shingles(rows: DataFrame, text: str) -> DataFrame:
     """Replace the text by one row per shingle: ``pos`` and its hash ``shingle``."""
     others = [F.col(c) for c in rows.columns if c != text]
@@ -44,7 +56,7 @@ def shingles(rows: DataFrame, text: str) -> DataFrame:
         F.slice(w, 1, F.greatest(F.lit(0), F.size(w) - SHINGLE_WORDS)),
         lambda _, i: F.xxhash64(*(F.get(w, i + k) for k in range(SHINGLE_WORDS))),
     )
-    return rows.select(*others, split_at_marks(F.col(text)).alias("_words")).select(*others, hashed.alias("_hashes")).select(
+    return rows.select(*others, split_at_marks(close_tags(F.col(text))).alias("_words")).select(*others, hashed.alias("_hashes")).select(
         *others, F.posexplode_outer("_hashes").alias("pos", "shingle")
     ).where(F.col("shingle").isNotNull())
 
@@ -77,7 +89,7 @@ def windows_of(pos: Column, length: Column) -> Column:
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", licenses: dict[str, tuple[str, ...]] = LICENSES) -> DataFrame:
     """One row per document and licence found: ``doc_id``, ``license``, ``containment``
-    (of its best match) and ``first_word`` (where that match's window begins)."""
+    (of its best match) and ``first_word`` (where that match's window begins, counting the repeated tags before it)."""
     held = written(templates(docs.sparkSession, licenses), "licenses")
     known = written(held.select("shingle").distinct(), "licenses")
     # A struct around the id, because equal structs match in joins even if they hold null.

@@ -113,6 +113,31 @@ def test_licenses_found_whole_edited_and_between_other_words(spark):
     )
 
 
+def test_tags_and_bare_grants_are_named_rightly(spark):
+    from plenary.llm import license_texts as T
+
+    gpl = "it under the terms of the GNU General Public License"
+    start = "This program is free software; you can redistribute it and/or modify"
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"
+    warranty = 'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE.'
+    docs = [
+        ("// SPDX-License-Identifier: Apache-2.0\nint main() {}", ["Apache-2.0"]), ("SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause) AND MIT\nthis OR that", ["BSD-3-Clause", "GPL-2.0", "MIT"]),
+        ("/* SPDX-License-Identifier: LGPL-2.1+ */", ["LGPL-2.1"]), ("SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]),
+        ("The tag SPDX-License-Identifier: names a licence", []), ("SPDX-License-Identifier: Made-Up-1.0", []),
+        (f"{start} {gpl} version 2 as published by the Free Software Foundation.", ["GPL-2.0"]),
+        (f"{start} {gpl} as published by the Free Software Foundation; version 2 of the License.", ["GPL-2.0"]),
+        (f"{isc}, provided that the above copyright notice and this permission notice appear in all copies.\n\n{warranty}", ["ISC"]),
+        (f"{isc}.\n\n{warranty}", ["0BSD"]),
+        (f"{T.MIT_GRANT}, {T.MIT_CONDITIONS}\n\n{T.MIT_WARRANTY.upper()}, express or implied", ["MIT"]),
+        (f"{T.MIT_GRANT}, {T.MIT_CONDITIONS}", ["MIT"]), (f"{T.MIT_GRANT}.\n\n{T.MIT_WARRANTY.upper()}, express or implied", ["MIT-0"]),
+    ]
+    found = defaultdict(list)
+    for r in licenses.find_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(docs)], "doc_id long, text string")).collect():
+        found[r.doc_id].append(r.license)
+    assert {i: sorted(found[i]) for i in range(len(docs))} == {i: wanted for i, (_, wanted) in enumerate(docs)}
+
+
 def test_related_licenses_are_told_apart(spark):
     gnu = (
         "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
