@@ -1,6 +1,6 @@
 """Session helpers: a configured session for command-line runs and a shared work folder.
 
-Jobs that write (sinks, table rebuilds, snapshots, stream checkpoints) write
+Jobs that write (sinks, table rebuilds, appended batches, stream checkpoints) write
 under the folder the cluster names in ``spark.checkpoint.dir``, which must be
 shared storage visible to every executor. Only a local-mode session without
 that setting gets a fresh folder of its own.

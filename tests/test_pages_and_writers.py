@@ -1,4 +1,4 @@
-"""Fetched pages, sinks, snapshot merges and the expense stream."""
+"""Fetched pages, sinks and the expense stream."""
 
 import datetime as dt
 import json
