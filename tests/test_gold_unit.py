@@ -249,3 +249,29 @@ def test_vote_classes_are_parameters(spark):
     assert strict.alinhamento_medio == 0.5
     loose = G.party_cohesion(votes, yes=("Sim", "SIM"), no=("Não", "Obstrução")).first()
     assert loose.alinhamento_medio == 0.5 and G.ballot_cohesion(votes, ("Sim", "SIM"), ("Não",)).first().total == 3
+
+
+def test_join_by_groups_keeps_each_group_in_one_task_and_moves_no_joined_row(spark):
+    from plenary.operators.skew import TASK
+
+    # One made-up member holds most rows of both sides.
+    left = spark.createDataFrame([(0 if i % 3 else i, i % 100) for i in range(900)], "k long, l long")
+    right = spark.createDataFrame([(0 if i % 2 else i, i % 60) for i in range(300)], "k long, r long")
+    joined = salted_inner_join(left, right, "k", ["r"], together=["l"], rows_per_task=4000)
+    counted = joined.groupBy(TASK, "l", "r").count()
+    want = left.join(right, "k").groupBy("l", "r").count()
+    assert sorted(tuple(r[1:]) for r in counted.collect()) == sorted(map(tuple, want.collect()))
+    sizes = [r["count"] for r in joined.groupBy(TASK).count().collect()]
+    assert len(sizes) >= 20 and max(sizes) < 4 * 4000
+    # Both sides are dealt out by task; nothing is shuffled by a hash before or after the join.
+    assert "hashpartitioning(__task" not in (plan := counted._jdf.queryExecution().executedPlan().toString()) and "hashpartitioning(l" not in plan
+
+
+def test_caucus_pairs_and_ballots_are_counted_where_they_are_joined(spark):
+    bridge = spark.createDataFrame([(f, m) for f in range(6) for m in range(f, 9)], "id_frente long, id_deputado long")
+    plan = G.caucus_overlap(bridge)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id_frente_a" not in plan
+    votes = spark.createDataFrame([("b", m, "Sim") for m in range(9)], "id_votacao string, id_deputado long, tipo_voto string")
+    names = spark.createDataFrame([(1, "made up")], "id_frente long, nome_frente string")
+    plan = G.caucus_cohesion(votes, bridge, names)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id_votacao" not in plan
