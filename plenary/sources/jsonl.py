@@ -66,9 +66,8 @@ def jsonl_scan(
         "__file", "__block", "__first",
         F.coalesce(F.sum("__lines").over(in_order), F.lit(0)).alias("__before"),
     )
-    # One row per file split: adaptive execution broadcasts it when it measures
-    # it small (the usual case) and falls back to a shuffle join otherwise.
-    return located.join(offsets, on=["__file", "__block"]).select(
+    # One row per file split, so it is broadcast and the lines stay where they are read.
+    return located.join(F.broadcast(offsets), on=["__file", "__block"]).select(
         (F.col("__before") + F.col("__row") - F.col("__first")).cast("bigint").alias("_seq"),
         F.col(CORRUPT),
         *[F.col(f"`{c}`") for c in declared],

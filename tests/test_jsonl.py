@@ -53,3 +53,16 @@ def test_line_numbers_survive_files_cut_into_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted((r._seq, r.id) for r in rows) == [(i, i) for i in range(3000)]
+
+
+def test_numbering_leaves_the_lines_where_they_are_read(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    (tmp_path / "a.jsonl").write_text('{"id": 1}\n', encoding="utf-8")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jsonl_scan(spark, str(tmp_path / "a.jsonl"), StructType.fromDDL(SCHEMA_DDL))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
