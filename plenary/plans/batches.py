@@ -55,7 +55,10 @@ def read_batches(spark: SparkSession, spec: EntitySpec, root: str, names: list[s
 
 def current(spark: SparkSession, spec: EntitySpec, root: str) -> DataFrame:
     """The silver table: the newest row of every key. Empty before the first batch."""
-    rows = read_batches(spark, spec, root, batch_names(spark, root))
+    names = batch_names(spark, root)
+    rows = read_batches(spark, spec, root, names)
+    if len(names) == 1:  # a batch has one row per key
+        return rows.drop(INGESTED)
     return dedup_keep_last(rows, spec.key, order=F.col(INGESTED)).drop(INGESTED)
 
 
@@ -101,7 +104,10 @@ def merge_batch(spark: SparkSession, landed: DataFrame, spec: EntitySpec, root:
     """
     append_batch(silver_batch(landed, spec), root, name)
     others = [n for n in batch_names(spark, root) if n != name]
-    return changes(read_batches(spark, spec, root, others), read_batches(spark, spec, root, [name]), spec)
+    batch = read_batches(spark, spec, root, [name])
+    if not others:  # a batch has one row per key, and all are new
+        return batch.select(*spec.key, F.lit("inserted").alias("acao"), F.lit(None).cast("array<string>").alias("colunas"))
+    return changes(read_batches(spark, spec, root, others), batch, spec)
 
 
 def count_actions(changed: DataFrame) -> DataFrame:

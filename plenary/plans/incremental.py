@@ -89,12 +89,15 @@ def refresh_with(
     open_feeds = [f"{root}/changes/{n}" for n in batches.batch_names(spark, f"{root}/changes") if n not in built]
     moved = {r.tabela for r in spark.read.parquet(*open_feeds).select("tabela").distinct().collect()}
     stale = [table for table, sources in GOLD_SOURCES.items() if not built or table in DATED or sources & moved]
-    # Each silver table is read by several gold tables, so its newest rows are picked once.
-    silver = {table: df.persist(StorageLevel.DISK_ONLY) for table, df in read_silver(spark, root).items()}
+    silver = read_silver(spark, root)
+    # A silver table is read by several gold tables, so the newest rows of several batches are picked once.
+    merged = [spec.silver for spec in E.ALL if len(batches.batch_names(spark, f"{root}/silver/{spec.silver}")) > 1]
+    for table in merged:
+        silver[table].persist(StorageLevel.DISK_ONLY)
     try:
         report = refresh.build_gold(spark, silver, f"{root}/gold", as_of, stale)
     finally:
-        for df in silver.values():
-            df.unpersist()
+        for table in merged:
+            silver[table].unpersist()
     write_parquet(report, f"{root}/built/{name}")
     return spark.read.parquet(f"{root}/changes/{name}")

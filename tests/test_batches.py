@@ -100,3 +100,14 @@ def test_gold_catches_up_after_a_stop(spark, tmp_path, monkeypatch):
     incremental.refresh_with(spark, {"partidos": _landed(spark, (1, "A", 3))}, root, "3", day)
     assert spark.read.parquet(f"{root}/gold/dim_party").count() == 2
     assert {r.tabela for r in spark.read.parquet(f"{root}/built/3").collect()} == {"dim_party", "upcoming_events"}
+
+
+def test_first_batch_is_read_without_a_shuffle(spark, tmp_path):
+    audit = ("2026-11-01T00:00:00+00:00", "partidos", "u")
+    landed = spark.createDataFrame([(1, "A", "Made up", "u", audit), (1, "A", "Made up", "u", audit), (2, "B", None, "u", audit)], E.PARTIES.bronze_schema)
+    changed = batches.merge_batch(spark, landed, E.PARTIES, str(tmp_path / "t"), "first")
+    current = batches.current(spark, E.PARTIES, str(tmp_path / "t"))
+    for df in (changed, current):
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, changed.collect())) == [(1, "inserted", None), (2, "inserted", None)]
+    assert current.count() == 2
