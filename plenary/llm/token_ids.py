@@ -23,6 +23,8 @@ PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\W\d_])|.+?(?:(?<=\S)(?= )|
 STRETCH = 1 << 18
 #: Pieces whose ids are kept; when there are more, all are forgotten.
 KEPT = 150_000
+#: Pieces that the tokenizer gets at a time: what it returns takes far more memory than the ids.
+PIECES = 4096
 
 
 def splits_at_words(spec: dict) -> bool:
@@ -85,10 +87,13 @@ class Encoder:
             self._forget()
             new = list(dict.fromkeys(pieces))
         if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            coded = [
+                np.array(e.ids, dtype=np.uint32)
+                for i in range(0, len(new), PIECES) for e in self.tokenizer.encode_batch_fast(new[i : i + PIECES], add_special_tokens=False)
+            ]
             lengths = np.fromiter(map(len, coded), np.int64, len(coded))
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for c in coded for i in c), np.uint32, int(lengths.sum()))])
+            self.ids = np.concatenate([self.ids, *coded])
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths)])
         return np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
 

@@ -37,6 +37,23 @@ def test_ids_equal_direct_encoding(tokenizer, monkeypatch):
     assert [ids.tolist() for ids in token_ids.Encoder(tokenizer).encode(TEXTS)] == direct(tokenizer, TEXTS)
 
 
+def test_tokenizer_gets_few_pieces_at_a_time(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_ids, "PIECES", 3)
+    encoder, sizes = token_ids.Encoder(tokenizer), []
+    if not encoder.cuts:
+        pytest.skip("this tokenizer gets whole texts")
+    plain = encoder.tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, pieces, **options):
+            sizes.append(len(pieces))
+            return plain.encode_batch_fast(pieces, **options)
+
+    encoder.tokenizer = Counted()
+    assert [ids.tolist() for ids in encoder.encode(TEXTS)] == direct(tokenizer, TEXTS)
+    assert max(sizes) == 3
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(st.sampled_from("ab'sté漢1½²_ \n\t .,-"), max_size=30), max_size=4))
 def test_cuts_never_change_ids(texts):
