@@ -77,22 +77,23 @@ def _pairs_to_replace(s: np.ndarray, last: np.ndarray, least: int) -> tuple[np.n
         return nothing
     pairs = pairs[np.argsort(counts, kind="stable")]
     # Each pair's rank stands in the cell of its hash; a cell that several want keeps the most frequent.
-    table = np.zeros(CELLS, dtype=np.int64)
+    table = np.zeros(CELLS, dtype=np.int32)
     table[_cell(pairs)] = np.arange(1, len(pairs) + 1)
     rank = table[_cell(keys)]
-    rank[(rank > 0) & ((pairs[rank - 1] != keys) | last[:-1])] = 0
+    at = np.flatnonzero(rank)
+    rank[at[(pairs[rank[at] - 1] != keys[at]) | last[at]]] = 0
     # A run of one rank is one symbol repeated; every second place of it can be replaced.
-    starts = np.flatnonzero(np.diff(rank, prepend=-1))
+    starts = np.flatnonzero(np.append(True, rank[1:] != rank[:-1]))
     runs = rank[starts]
-    beside = np.concatenate([[0], runs, [0]])
-    best = (runs > 0) & (runs > beside[:-2]) & (runs > beside[2:])
-    sizes = np.diff(np.append(starts, len(rank)))
-    offset = np.arange(len(rank)) - np.repeat(starts, sizes)
-    at = np.flatnonzero(np.repeat(best, sizes) & (offset % 2 == 0))
-    used = np.bincount(rank[at] - 1, minlength=len(pairs)) >= least
-    at = at[used[rank[at] - 1]]
+    higher = np.concatenate([[True], runs[1:] > runs[:-1], [False]])
+    best = np.flatnonzero((runs > 0) & higher[:-1] & ~higher[1:])
+    uses = (np.append(starts, len(rank))[best + 1] - starts[best] + 1) // 2
+    at = np.repeat(starts[best], uses) + 2 * (np.arange(uses.sum()) - np.repeat(np.cumsum(uses) - uses, uses))
+    ranks = rank[at] - 1
+    used = np.bincount(ranks, minlength=len(pairs)) >= least
+    kept = used[ranks]
     number = np.cumsum(used) - 1
-    return pairs[used], (at, number[rank[at] - 1])
+    return pairs[used], (at[kept], number[ranks[kept]])
 
 
 def _cell(keys: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ Documents that share an id stand next to each other in the order of their texts.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,8 @@ def write_tokens(docs: DataFrame, settings: str, path: str, end: int = 0, doc_id
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on every core; more threads in each would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, part, number = Encoder(settings), TaskContext.get().partitionId(), 0
         base = max(end + 1, *encoder.tokenizer.get_vocab(with_added_tokens=True).values()) + 1
         held_ids, held, size = [], [], 0

@@ -1,6 +1,7 @@
 """Token ids, their compression and their files against direct encoding."""
 
 import os
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -54,6 +55,23 @@ def test_tokenizer_gets_few_pieces_at_a_time(tokenizer, monkeypatch):
     assert max(sizes) == 3
 
 
+def test_kept_pieces_take_little_memory(tokenizer):
+    encoder = token_ids.Encoder(tokenizer)
+    if not encoder.cuts:
+        pytest.skip("this tokenizer gets whole texts")
+    letters = bytes.maketrans(b"0123456789", b"abcdefghij")
+    # Made up for the test: 50,000 different words.
+    text = "".join(f" {i}" for i in range(50_000)).encode().translate(letters).decode()
+    tracemalloc.start()
+    ids = encoder.encode([text])[0]
+    size = len(ids)
+    del ids
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert size == len(direct(tokenizer, [text])[0])
+    assert kept < 80 * 50_000
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(st.sampled_from("ab'sté漢1½²_ \n\t .,-"), max_size=30), max_size=4))
 def test_cuts_never_change_ids(texts):
